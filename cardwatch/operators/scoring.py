@@ -36,6 +36,7 @@ from cardwatch.config import DEFAULT_RULES, FRAUD, GENUINE, Rules
 from cardwatch.functions.geo import attach_location, haversine_km_py
 from cardwatch.functions.timeparse import epoch_seconds
 from cardwatch.operators.rules import enrich_incoming, limit_ok, score_ok
+from cardwatch.session import ship_package
 
 SCORED_COLUMNS = [
     "seq",
@@ -230,6 +231,7 @@ def fold_input(rows: DataFrame, places: DataFrame) -> DataFrame:
 
 def score_in_order(fold_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Run the per-card fold; one output row per input row."""
+    ship_package()
     return fold_rows.groupBy("card_id").applyInPandas(_fold_group(rules), schema=FOLD_SCHEMA)
 
 

@@ -21,6 +21,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -59,3 +60,16 @@ def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a job, unique per call."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{shared_dir(spark)}/cardwatch/{name}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def ship_package() -> None:
+    """Send cardwatch's own functions to Python workers by value.
+
+    The per-card fold runs in Python workers, which may not have the package
+    on their path; pickling its functions by value makes every task carry the
+    code it runs, with no install step on the executors.
+    """
+    import cardwatch
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(cardwatch)
