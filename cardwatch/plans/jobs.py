@@ -213,3 +213,11 @@ def rule_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fixed_profile_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return RU.fixed_profile_verdicts(_fixed_rules(spark, data_dir))
+
+
+def compact_ledger_log(spark: SparkSession, log_path: str, table_path: str) -> DataFrame:
+    """Compact an append-only ledger log into one current row per key, in a new table version.
+
+    The log stays readable where it is until readers switch to the new version.
+    """
+    return publish_and_read(L.compact_ledger(spark.read.parquet(log_path)), table_path)
