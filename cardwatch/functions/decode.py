@@ -46,49 +46,60 @@ def _finite(x: Column) -> Column:
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Add the decoded fields and ``reject_reason`` (null for a valid message).
 
-    Keeps every input column; adds card_id, member_id, amount (double), postcode,
+    Keeps seq and value; adds card_id, member_id, amount (double), postcode,
     pos_id, transaction_dt (text exactly as sent), txn_ts and reject_reason.
+
+    Each stage reads the columns the stage before it produced, so the message
+    is parsed once and every field is looked up once per message.
     """
-    parsed = messages.withColumn("_v", F.expr("try_parse_json(value)"))
-    types = {f: _type_of(f) for f in FIELDS}
-    texts = {f: _text_of(f) for f in FIELDS}
+    parsed = messages.select("seq", "value", F.expr("try_parse_json(value)").alias("_v"))
+    looked_up = F.struct(
+        F.col("seq"),
+        F.col("value"),
+        (F.col("_v").isNotNull() & F.col("value").rlike(r"^\s*\{")).alias("_is_object"),
+        *[_type_of(f).alias(f"_t_{f}") for f in FIELDS],
+        *[_text_of(f).alias(f) for f in FIELDS],
+        F.expr("try_variant_get(_v, '$.amount', 'double')").alias("_amount_number"),
+    )
+    # One row out per message. The generator is a boundary the optimizer does
+    # not push filters through, so a later filter on the validity result runs
+    # on these columns instead of inlining the parse once per field use.
+    fields = parsed.select(F.inline(F.array(looked_up)))
+
     structural = F.lit(False)
     missing = F.lit(False)
     for f in FIELDS:
-        structural = structural | F.coalesce(types[f].startswith("OBJECT") | types[f].startswith("ARRAY"), F.lit(False))
-        missing = missing | types[f].isNull() | (types[f] == F.lit("VOID"))
-    is_object = F.coalesce(F.expr("schema_of_variant(_v)").startswith("OBJECT"), F.lit(False))
-
-    amount_type = types["amount"]
-    amount_from_number = F.expr("try_variant_get(_v, '$.amount', 'double')")
-    amount_text = texts["amount"]
+        t = F.col(f"_t_{f}")
+        structural = structural | F.coalesce(t.startswith("OBJECT") | t.startswith("ARRAY"), F.lit(False))
+        missing = missing | t.isNull() | (t == F.lit("VOID"))
+    # A text that parses as JSON is an object exactly when it opens with a brace.
+    is_object = F.col("_is_object")
+    amount_text = F.col("amount")
     amount_from_text = F.when(
         amount_text.rlike(AMOUNT_TEXT_PATTERN), F.regexp_replace(amount_text, r"\s", "").try_cast("double")
     )
     amount = (
-        F.when(amount_type == F.lit("STRING"), amount_from_text)
-        .when(amount_type == F.lit("BOOLEAN"), F.lit(None).cast("double"))
-        .otherwise(amount_from_number)
+        F.when(F.col("_t_amount") == F.lit("STRING"), amount_from_text)
+        .when(F.col("_t_amount") == F.lit("BOOLEAN"), F.lit(None).cast("double"))
+        .otherwise(F.col("_amount_number"))
+    )
+    checked = fields.select(
+        "*",
+        (~is_object | structural).alias("_bad_json"),
+        missing.alias("_missing"),
+        (F.col("card_id").rlike(CARD_PATTERN) & F.col("card_id").try_cast("long").isNotNull()).alias("_card_ok"),
+        amount.alias("_amount"),
+        parse_day_first("transaction_dt").alias("txn_ts"),
     )
-
-    card_ok = texts["card_id"].rlike(CARD_PATTERN) & texts["card_id"].try_cast("long").isNotNull()
-    ts = parse_day_first(texts["transaction_dt"])
-
     reason = (
-        F.when(~is_object | structural, F.lit("bad_json"))
-        .when(missing, F.lit("missing_field"))
-        .when(~card_ok, F.lit("bad_card"))
-        .when(~_finite(amount), F.lit("bad_amount"))
-        .when(ts.isNull(), F.lit("bad_date"))
+        F.when(F.col("_bad_json"), F.lit("bad_json"))
+        .when(F.col("_missing"), F.lit("missing_field"))
+        .when(~F.col("_card_ok"), F.lit("bad_card"))
+        .when(~_finite(F.col("_amount")), F.lit("bad_amount"))
+        .when(F.col("txn_ts").isNull(), F.lit("bad_date"))
     )
-    decoded = parsed.select(
-        "*",
-        *[texts[f].alias(f) for f in FIELDS if f != "amount"],
-        amount.alias("amount"),
-        ts.alias("txn_ts"),
-        reason.alias("reject_reason"),
-    ).drop("_v")
-    return decoded
+    helpers = ["_is_object", "_amount_number", "_bad_json", "_missing", "_card_ok", "_amount"] + [f"_t_{f}" for f in FIELDS]
+    return checked.withColumn("amount", F.col("_amount")).withColumn("reject_reason", reason).drop(*helpers)
 
 
 def valid_messages(classified: DataFrame) -> DataFrame:

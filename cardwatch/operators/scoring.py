@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -124,46 +125,74 @@ def fold_card(pdf: pd.DataFrame, anchor: tuple, rules: Rules = DEFAULT_RULES) ->
     ``anchor`` is (postcode, dt_text, epoch_s, lat, lon) with NaN for unknown
     numbers. Returns the scored rows and the anchor after the last message.
     """
-    pdf = pdf.sort_values("seq", kind="mergesort").reset_index(drop=True)
+    if not pdf["seq"].is_monotonic_increasing:
+        pdf = pdf.sort_values("seq", kind="mergesort")
+    pdf = pdf.reset_index(drop=True)
     n = len(pdf)
     t = pdf["txn_epoch"].to_numpy(dtype="float64")
-    lat = pdf["lat"].to_numpy(dtype="float64", na_value=float("nan"))
-    lon = pdf["lon"].to_numpy(dtype="float64", na_value=float("nan"))
-    cand = (pdf["limit_ok"].fillna(False) & pdf["score_ok"].fillna(False)).to_numpy(dtype=bool)
+    lat = pdf["lat"].to_numpy(dtype="float64", na_value=np.nan)
+    lon = pdf["lon"].to_numpy(dtype="float64", na_value=np.nan)
+    cand = (pdf["limit_ok"].to_numpy(dtype=bool, na_value=False) & pdf["score_ok"].to_numpy(dtype=bool, na_value=False)).tolist()
+    lat_l, lon_l, t_l = lat.tolist(), lon.tolist(), t.tolist()
     postcode = pdf["postcode"].tolist()
     dt_text = pdf["transaction_dt"].tolist()
 
     a_pc, a_dt, a_t, a_lat, a_lon = anchor
     per_km = rules.seconds_per_km
     radius = rules.earth_radius_km
-    elapsed = [None] * n
-    permitted = [None] * n
-    dist = [None] * n
-    speed = [False] * n
-    genuine = [False] * n
+    elapsed = np.zeros(n, dtype="int64")
+    permitted = np.zeros(n, dtype="int64")
+    has_time = np.zeros(n, dtype=bool)
+    dist = np.full(n, np.nan)
+    speed = np.zeros(n, dtype=bool)
+    genuine = np.zeros(n, dtype=bool)
     for i in range(n):
-        e = p = d = None
+        p = None
         if a_t == a_t:
-            e = int(t[i] - a_t)
-            p = math.trunc(e / per_km) if abs(e) < 2**52 else int(e / per_km)
-        if a_lat == a_lat and a_lon == a_lon and lat[i] == lat[i] and lon[i] == lon[i]:
-            d = haversine_km_py(a_lat, a_lon, lat[i], lon[i], radius)
-        ok = d is not None and p is not None and d < p
-        elapsed[i], permitted[i], dist[i], speed[i] = e, p, d, ok
-        if ok and cand[i]:
-            genuine[i] = True
-            a_pc, a_dt, a_t, a_lat, a_lon = postcode[i], dt_text[i], t[i], lat[i], lon[i]
-
-    out = pdf[["seq", "card_id", "member_id", "amount", "postcode", "pos_id", "transaction_dt", "txn_epoch",
-               "card_limit", "score", "limit_ok", "score_ok", "lat", "lon"]].copy()
-    out["elapsed_s"] = pd.array(elapsed, dtype="Int64")
-    out["permitted_km"] = pd.array(permitted, dtype="Int64")
-    out["distance_km"] = pd.array(dist, dtype="Float64")
-    out["speed_ok"] = speed
-    out["is_late"] = out["elapsed_s"] < 0
-    out["status"] = [GENUINE if g else FRAUD for g in genuine]
-    out["reason"] = [None if d is not None else "unknown_postcode" for d in dist]
-    return out[[f.name for f in FOLD_SCHEMA.fields]], (a_pc, a_dt, a_t, a_lat, a_lon)
+            e = int(t_l[i] - a_t)
+            p = -(-e // per_km) if e < 0 else e // per_km
+            elapsed[i], permitted[i], has_time[i] = e, p, True
+        d = None
+        if a_lat == a_lat and a_lon == a_lon and lat_l[i] == lat_l[i] and lon_l[i] == lon_l[i]:
+            d = haversine_km_py(a_lat, a_lon, lat_l[i], lon_l[i], radius)
+            dist[i] = d
+        if d is not None and p is not None and d < p:
+            speed[i] = True
+            if cand[i]:
+                genuine[i] = True
+                a_pc, a_dt, a_t, a_lat, a_lon = postcode[i], dt_text[i], t_l[i], lat_l[i], lon_l[i]
+
+    out = pd.DataFrame(
+        {
+            "seq": pdf["seq"],
+            "card_id": pdf["card_id"],
+            "member_id": pdf["member_id"],
+            "amount": pdf["amount"],
+            "postcode": pdf["postcode"],
+            "pos_id": pdf["pos_id"],
+            "transaction_dt": pdf["transaction_dt"],
+            "txn_epoch": pdf["txn_epoch"],
+            "card_limit": pdf["card_limit"],
+            "score": pdf["score"],
+            "elapsed_s": pd.array(np.where(has_time, elapsed, 0), dtype="Int64"),
+            "permitted_km": pd.array(np.where(has_time, permitted, 0), dtype="Int64"),
+            "distance_km": dist,
+            "limit_ok": pdf["limit_ok"],
+            "score_ok": pdf["score_ok"],
+            "speed_ok": speed,
+            "is_late": pd.array(elapsed < 0, dtype="boolean"),
+            "status": np.where(genuine, GENUINE, FRAUD),
+            "reason": np.where(np.isnan(dist), "unknown_postcode", None),
+            "lat": lat,
+            "lon": lon,
+        }
+    )
+    if not has_time.all():
+        missing = ~has_time
+        out.loc[missing, "elapsed_s"] = pd.NA
+        out.loc[missing, "permitted_km"] = pd.NA
+        out.loc[missing, "is_late"] = pd.NA
+    return out, (a_pc, a_dt, a_t, a_lat, a_lon)
 
 
 def _fold_group(rules: Rules):

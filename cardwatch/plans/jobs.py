@@ -25,7 +25,7 @@ from cardwatch.operators import reports as R
 from cardwatch.operators import rules as RU
 from cardwatch.operators import scoring as S
 from cardwatch.session import run_dir
-from cardwatch.sources.tables import publish, publish_and_read, read_table
+from cardwatch.sources.tables import publish, publish_and_read, read_table, spread
 
 
 @dataclass
@@ -39,8 +39,8 @@ class Inputs:
 
 def inputs(spark: SparkSession, data_dir: str) -> Inputs:
     return Inputs(
-        history=read_table(spark, data_dir, HISTORY),
-        messages=read_table(spark, data_dir, MESSAGES),
+        history=spread(read_table(spark, data_dir, HISTORY)),
+        messages=spread(read_table(spark, data_dir, MESSAGES)),
         members=read_table(spark, data_dir, MEMBERS),
         scores=read_table(spark, data_dir, SCORES),
         geo=read_table(spark, data_dir, GEO),

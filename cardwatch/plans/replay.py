@@ -133,8 +133,7 @@ def run_batch_replay(
     lookup = P.card_lookup(profile)
 
     classified = classify_messages(t.messages)
-    decoded = publish_and_read(classified.drop("msg_key", "topic_partition", "partition_offset", "received_at"),
-                               f"{folder}/decoded")
+    decoded = publish_and_read(classified, f"{folder}/decoded")
     rejects = publish_and_read(rejected_messages(decoded), f"{folder}/quarantine")
     valid = valid_messages(decoded)
     unknown = publish_and_read(RU.unknown_cards(valid, lookup), f"{folder}/unknown_cards")
@@ -234,8 +233,7 @@ def refresh_and_resume(spark: SparkSession, data_dir: str, cut_seq: int | None =
     t = inputs(spark, data_dir)
     folder = run_dir(spark, "refresh_and_resume")
     places = locations(t.geo)
-    decoded = publish_and_read(classify_messages(t.messages).drop("msg_key", "topic_partition", "partition_offset",
-                                                                   "received_at"), f"{folder}/decoded")
+    decoded = publish_and_read(classify_messages(t.messages), f"{folder}/decoded")
     valid = valid_messages(decoded)
     if cut_seq is None:
         lo, hi = t.messages.agg(F.min("seq"), F.max("seq")).first()

@@ -20,6 +20,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when a scan arrives in fewer splits than that.
+
+    A table stored as a few large row groups is read by a few tasks; the
+    per-row work after the scan (JSON parsing, hashing) would then use a few
+    cores of the cluster. Large inputs arrive in many splits and pass through
+    untouched, so this costs a shuffle only where the input is small.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def new_version_name() -> str:
     """A version name that sorts by publication time."""
     return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{time.time() % 1:.6f}"[1:] + "-" + uuid.uuid4().hex[:8]
