@@ -119,25 +119,28 @@ def _num(x) -> float:
     return float("nan") if x is None or pd.isna(x) else float(x)
 
 
-def fold_card(pdf: pd.DataFrame, anchor: tuple, rules: Rules = DEFAULT_RULES) -> tuple[pd.DataFrame, tuple]:
-    """Score one card's messages in seq order, starting from ``anchor``.
+def _fold(pdf: pd.DataFrame, carry: tuple | None, rules: Rules) -> tuple[pd.DataFrame, tuple | None]:
+    """Score rows ordered by (card_id, seq); return scored rows and the last card's (card, anchor).
 
-    ``anchor`` is (postcode, dt_text, epoch_s, lat, lon) with NaN for unknown
-    numbers. Returns the scored rows and the anchor after the last message.
+    A card's first row takes its starting anchor from the row's anchor columns,
+    unless ``carry`` holds that card's anchor from the rows before.
     """
-    if not pdf["seq"].is_monotonic_increasing:
-        pdf = pdf.sort_values("seq", kind="mergesort")
-    pdf = pdf.reset_index(drop=True)
     n = len(pdf)
-    t = pdf["txn_epoch"].to_numpy(dtype="float64")
+    cards = pdf["card_id"].tolist()
+    t_l = pdf["txn_epoch"].to_numpy(dtype="float64").tolist()
     lat = pdf["lat"].to_numpy(dtype="float64", na_value=np.nan)
     lon = pdf["lon"].to_numpy(dtype="float64", na_value=np.nan)
-    cand = (pdf["limit_ok"].to_numpy(dtype=bool, na_value=False) & pdf["score_ok"].to_numpy(dtype=bool, na_value=False)).tolist()
-    lat_l, lon_l, t_l = lat.tolist(), lon.tolist(), t.tolist()
+    lat_l, lon_l = lat.tolist(), lon.tolist()
+    cand = (pdf["limit_ok"].to_numpy(dtype=bool, na_value=False)
+            & pdf["score_ok"].to_numpy(dtype=bool, na_value=False)).tolist()
     postcode = pdf["postcode"].tolist()
     dt_text = pdf["transaction_dt"].tolist()
+    s_pc = pdf["anchor_postcode"].tolist()
+    s_dt = pdf["anchor_dt"].tolist()
+    s_t = pdf["anchor_epoch"].to_numpy(dtype="float64", na_value=np.nan).tolist()
+    s_lat = pdf["anchor_lat"].to_numpy(dtype="float64", na_value=np.nan).tolist()
+    s_lon = pdf["anchor_lon"].to_numpy(dtype="float64", na_value=np.nan).tolist()
 
-    a_pc, a_dt, a_t, a_lat, a_lon = anchor
     per_km = rules.seconds_per_km
     radius = rules.earth_radius_km
     elapsed = np.zeros(n, dtype="int64")
@@ -146,7 +149,13 @@ def fold_card(pdf: pd.DataFrame, anchor: tuple, rules: Rules = DEFAULT_RULES) ->
     dist = np.full(n, np.nan)
     speed = np.zeros(n, dtype=bool)
     genuine = np.zeros(n, dtype=bool)
+    current, anchor = (carry if carry is not None else (None, None))
+    if anchor is not None:
+        a_pc, a_dt, a_t, a_lat, a_lon = anchor
     for i in range(n):
+        if cards[i] != current:
+            current = cards[i]
+            a_pc, a_dt, a_t, a_lat, a_lon = s_pc[i], s_dt[i], s_t[i], s_lat[i], s_lon[i]
         p = None
         if a_t == a_t:
             e = int(t_l[i] - a_t)
@@ -164,21 +173,21 @@ def fold_card(pdf: pd.DataFrame, anchor: tuple, rules: Rules = DEFAULT_RULES) ->
 
     out = pd.DataFrame(
         {
-            "seq": pdf["seq"],
-            "card_id": pdf["card_id"],
-            "member_id": pdf["member_id"],
-            "amount": pdf["amount"],
-            "postcode": pdf["postcode"],
-            "pos_id": pdf["pos_id"],
-            "transaction_dt": pdf["transaction_dt"],
-            "txn_epoch": pdf["txn_epoch"],
-            "card_limit": pdf["card_limit"],
-            "score": pdf["score"],
-            "elapsed_s": pd.array(np.where(has_time, elapsed, 0), dtype="Int64"),
-            "permitted_km": pd.array(np.where(has_time, permitted, 0), dtype="Int64"),
+            "seq": pdf["seq"].to_numpy(),
+            "card_id": pdf["card_id"].to_numpy(),
+            "member_id": pdf["member_id"].to_numpy(),
+            "amount": pdf["amount"].to_numpy(),
+            "postcode": pdf["postcode"].to_numpy(),
+            "pos_id": pdf["pos_id"].to_numpy(),
+            "transaction_dt": pdf["transaction_dt"].to_numpy(),
+            "txn_epoch": pdf["txn_epoch"].to_numpy(),
+            "card_limit": pdf["card_limit"].array,
+            "score": pdf["score"].array,
+            "elapsed_s": pd.array(elapsed, dtype="Int64"),
+            "permitted_km": pd.array(permitted, dtype="Int64"),
             "distance_km": dist,
-            "limit_ok": pdf["limit_ok"],
-            "score_ok": pdf["score_ok"],
+            "limit_ok": pdf["limit_ok"].array,
+            "score_ok": pdf["score_ok"].array,
             "speed_ok": speed,
             "is_late": pd.array(elapsed < 0, dtype="boolean"),
             "status": np.where(genuine, GENUINE, FRAUD),
@@ -192,21 +201,30 @@ def fold_card(pdf: pd.DataFrame, anchor: tuple, rules: Rules = DEFAULT_RULES) ->
         out.loc[missing, "elapsed_s"] = pd.NA
         out.loc[missing, "permitted_km"] = pd.NA
         out.loc[missing, "is_late"] = pd.NA
-    return out, (a_pc, a_dt, a_t, a_lat, a_lon)
-
-
-def _fold_group(rules: Rules):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        first = pdf.iloc[0]
-        anchor = (
-            first["anchor_postcode"],
-            first["anchor_dt"],
-            _num(first["anchor_epoch"]),
-            _num(first["anchor_lat"]),
-            _num(first["anchor_lon"]),
-        )
-        scored, _ = fold_card(pdf, anchor, rules)
-        return scored
+    last = (current, (a_pc, a_dt, a_t, a_lat, a_lon)) if n else carry
+    return out, last
+
+
+def fold_card(pdf: pd.DataFrame, anchor: tuple, rules: Rules = DEFAULT_RULES) -> tuple[pd.DataFrame, tuple]:
+    """Score one card's messages in seq order, starting from ``anchor``.
+
+    ``anchor`` is (postcode, dt_text, epoch_s, lat, lon) with NaN for unknown
+    numbers. Returns the scored rows and the anchor after the last message.
+    """
+    if not pdf["seq"].is_monotonic_increasing:
+        pdf = pdf.sort_values("seq", kind="mergesort")
+    pdf = pdf.reset_index(drop=True)
+    card = pdf["card_id"].iloc[0] if len(pdf) else None
+    out, last = _fold(pdf, (card, anchor), rules)
+    return out, last[1]
+
+
+def _fold_partitions(rules: Rules):
+    def run(batches):
+        carry = None
+        for pdf in batches:
+            out, carry = _fold(pdf, carry, rules)
+            yield out
 
     return run
 
@@ -258,10 +276,20 @@ def fold_input(rows: DataFrame, places: DataFrame) -> DataFrame:
     return located.withColumn("anchor_epoch", epoch_seconds("anchor_ts")).select(*FOLD_INPUT)
 
 
-def score_in_order(fold_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Run the per-card fold; one output row per input row."""
+def score_in_order(fold_rows: DataFrame, rules: Rules = DEFAULT_RULES, partitions: int | None = None) -> DataFrame:
+    """Run the fold; one output row per input row.
+
+    Rows are hash-partitioned by card and sorted by (card_id, seq) within each
+    partition; each partition's Arrow batches are folded in one pass that
+    carries the current card's anchor from batch to batch. No card's rows are
+    ever gathered into one in-memory group: the sort spills to disk and the
+    fold streams, so a card with a large share of the log costs time in its
+    task but not memory.
+    """
     ship_package()
-    return fold_rows.groupBy("card_id").applyInPandas(_fold_group(rules), schema=FOLD_SCHEMA)
+    n = partitions or int(fold_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = fold_rows.repartition(n, "card_id").sortWithinPartitions("card_id", "seq")
+    return ordered.mapInPandas(_fold_partitions(rules), schema=FOLD_SCHEMA)
 
 
 def finish_scored(folded: DataFrame) -> DataFrame:

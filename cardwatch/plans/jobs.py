@@ -85,9 +85,16 @@ def build_profile(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RUL
 
 
 def publish_profile(profile: DataFrame, folder: str) -> DataFrame:
-    """Report cards with more than one profile row, then publish the profile as a new version."""
-    publish(P.duplicate_cards(profile), f"{folder}/duplicate_cards")
-    return publish_and_read(profile, f"{folder}/profile")
+    """Report cards with more than one profile row, then publish the profile as a new version.
+
+    The profile (one row per card and member) is kept while both writes read it.
+    """
+    profile = profile.persist()
+    try:
+        publish(P.duplicate_cards(profile), f"{folder}/duplicate_cards")
+        return publish_and_read(profile, f"{folder}/profile")
+    finally:
+        profile.unpersist()
 
 
 def profile_refresh(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

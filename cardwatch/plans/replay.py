@@ -1,17 +1,16 @@
 """Replaying the retained message log as batch jobs.
 
-The log is scored in consecutive seq slices. Each slice is one Spark job:
-the slice's scoring rows are joined to each card's saved anchor, folded per
-card in seq order, and the scored rows and the advanced anchors are written
-to shared storage before the next slice starts. The number of slices follows
-from the largest number of rows one card has in the log, so that no task ever
-holds more than ``max_group_rows`` rows of one card, however skewed the cards
-are. The slice boundaries do not change any verdict.
+The log is scored in consecutive seq slices (one by default). Each slice is
+one Spark job: the slice's scoring rows are joined to each card's saved
+anchor, folded per card in seq order, and the scored rows and the advanced
+anchors are written to shared storage before the next slice starts. Slicing
+bounds the work one job holds, so a very long log is replayed in steps that
+each finish and persist; the fold itself streams each card's rows and needs
+no memory per card. The slice boundaries do not change any verdict.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,10 +28,6 @@ from cardwatch.plans.jobs import inputs, publish_profile
 from cardwatch.session import run_dir
 from cardwatch.sources.tables import publish, publish_and_read
 
-# Most rows of one card that a single fold task may hold.
-MAX_GROUP_ROWS = 5_000_000
-
-
 @dataclass
 class Replay:
     scored: DataFrame
@@ -53,12 +48,6 @@ def slice_bounds(rows: DataFrame, slices: int) -> list[tuple[int | None, int | N
     return [(edges[i], edges[i + 1]) for i in range(len(edges) - 1)]
 
 
-def slices_needed(rows: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> int:
-    """Slices that keep the largest card's rows per slice within ``max_group_rows``."""
-    top = rows.groupBy("card_id").count().agg(F.max("count")).first()[0] or 0
-    return max(1, math.ceil(top / max_group_rows))
-
-
 def _in_slice(rows: DataFrame, lo: int | None, hi: int | None) -> DataFrame:
     cond = F.lit(True)
     if lo is not None:
@@ -118,8 +107,7 @@ def run_batch_replay(
     spark: SparkSession,
     data_dir: str,
     rules: Rules = DEFAULT_RULES,
-    slices: int | None = None,
-    max_group_rows: int = MAX_GROUP_ROWS,
+    slices: int = 1,
 ) -> ReplayJob:
     """Re-score the whole message log from its start, as the stream would.
 
@@ -140,8 +128,7 @@ def run_batch_replay(
 
     places = locations(t.geo)
     rows = S.scoring_rows(valid, lookup, places, rules)
-    k = slices if slices is not None else slices_needed(rows, max_group_rows)
-    replay = replay_slices(rows, places, folder, slice_bounds(rows, k), None, rules)
+    replay = replay_slices(rows, places, folder, slice_bounds(rows, slices), None, rules)
 
     ledger = publish_and_read(L.upsert_ledger(L.ledger_backfill(t.history), replay.scored), f"{folder}/ledger")
     advanced = publish_and_read(R.advance_profile(profile, replay.anchors), f"{folder}/profile")
