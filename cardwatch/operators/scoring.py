@@ -119,8 +119,8 @@ def _num(x) -> float:
     return float("nan") if x is None or pd.isna(x) else float(x)
 
 
-def _fold(pdf: pd.DataFrame, carry: tuple | None, rules: Rules) -> tuple[pd.DataFrame, tuple | None]:
-    """Score rows ordered by (card_id, seq); return scored rows and the last card's (card, anchor).
+def _fold(pdf: pd.DataFrame, carry: tuple | None, rules: Rules) -> tuple[dict, tuple | None]:
+    """Score rows ordered by (card_id, seq); return the scored columns and the last card's (card, anchor).
 
     A card's first row takes its starting anchor from the row's anchor columns,
     unless ``carry`` holds that card's anchor from the rows before.
@@ -171,36 +171,30 @@ def _fold(pdf: pd.DataFrame, carry: tuple | None, rules: Rules) -> tuple[pd.Data
                 genuine[i] = True
                 a_pc, a_dt, a_t, a_lat, a_lon = postcode[i], dt_text[i], t_l[i], lat_l[i], lon_l[i]
 
-    out = pd.DataFrame(
-        {
-            "seq": pdf["seq"].to_numpy(),
-            "card_id": pdf["card_id"].to_numpy(),
-            "member_id": pdf["member_id"].to_numpy(),
-            "amount": pdf["amount"].to_numpy(),
-            "postcode": pdf["postcode"].to_numpy(),
-            "pos_id": pdf["pos_id"].to_numpy(),
-            "transaction_dt": pdf["transaction_dt"].to_numpy(),
-            "txn_epoch": pdf["txn_epoch"].to_numpy(),
-            "card_limit": pdf["card_limit"].array,
-            "score": pdf["score"].array,
-            "elapsed_s": pd.array(elapsed, dtype="Int64"),
-            "permitted_km": pd.array(permitted, dtype="Int64"),
-            "distance_km": dist,
-            "limit_ok": pdf["limit_ok"].array,
-            "score_ok": pdf["score_ok"].array,
-            "speed_ok": speed,
-            "is_late": pd.array(elapsed < 0, dtype="boolean"),
-            "status": np.where(genuine, GENUINE, FRAUD),
-            "reason": np.where(np.isnan(dist), "unknown_postcode", None),
-            "lat": lat,
-            "lon": lon,
-        }
-    )
-    if not has_time.all():
-        missing = ~has_time
-        out.loc[missing, "elapsed_s"] = pd.NA
-        out.loc[missing, "permitted_km"] = pd.NA
-        out.loc[missing, "is_late"] = pd.NA
+    unknown_time = ~has_time
+    out = {
+        "seq": pdf["seq"].to_numpy(),
+        "card_id": pdf["card_id"].to_numpy(),
+        "member_id": pdf["member_id"].to_numpy(),
+        "amount": pdf["amount"].to_numpy(),
+        "postcode": pdf["postcode"].to_numpy(),
+        "pos_id": pdf["pos_id"].to_numpy(),
+        "transaction_dt": pdf["transaction_dt"].to_numpy(),
+        "txn_epoch": pdf["txn_epoch"].to_numpy(),
+        "card_limit": pdf["card_limit"].array,
+        "score": pdf["score"].array,
+        "elapsed_s": pd.arrays.IntegerArray(elapsed, unknown_time),
+        "permitted_km": pd.arrays.IntegerArray(permitted, unknown_time),
+        "distance_km": dist,
+        "limit_ok": pdf["limit_ok"].array,
+        "score_ok": pdf["score_ok"].array,
+        "speed_ok": speed,
+        "is_late": pd.arrays.BooleanArray(elapsed < 0, unknown_time),
+        "status": np.where(genuine, GENUINE, FRAUD),
+        "reason": np.where(np.isnan(dist), "unknown_postcode", None),
+        "lat": lat,
+        "lon": lon,
+    }
     last = (current, (a_pc, a_dt, a_t, a_lat, a_lon)) if n else carry
     return out, last
 
@@ -213,10 +207,9 @@ def fold_card(pdf: pd.DataFrame, anchor: tuple, rules: Rules = DEFAULT_RULES) ->
     """
     if not pdf["seq"].is_monotonic_increasing:
         pdf = pdf.sort_values("seq", kind="mergesort")
-    pdf = pdf.reset_index(drop=True)
     card = pdf["card_id"].iloc[0] if len(pdf) else None
     out, last = _fold(pdf, (card, anchor), rules)
-    return out, last[1]
+    return pd.DataFrame(out), last[1]
 
 
 def _fold_partitions(rules: Rules):
@@ -224,7 +217,7 @@ def _fold_partitions(rules: Rules):
         carry = None
         for pdf in batches:
             out, carry = _fold(pdf, carry, rules)
-            yield out
+            yield pd.DataFrame(out)
 
     return run
 
