@@ -228,3 +228,91 @@ def compact_ledger_log(spark: SparkSession, log_path: str, table_path: str) -> D
     The log stays readable where it is until readers switch to the new version.
     """
     return publish_and_read(L.compact_ledger(spark.read.parquet(log_path)), table_path)
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over views named after the input tables. Each states what
+# one job returns, written independently of the Spark plans, so that tests
+# can compare the two on the same tables.
+
+_STRICT_TS = (
+    "CASE WHEN regexp_full_match({c}, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]') "
+    "THEN try_strptime({c}, '%d-%m-%Y %H:%M:%S') END"
+)
+
+_LEDGER_CTES = f"""
+ledger AS (
+  SELECT card_id, member_id, amount, postcode, pos_id, transaction_dt, status FROM (
+    SELECT *, row_number() OVER (PARTITION BY card_id, amount, transaction_dt
+      ORDER BY status DESC NULLS LAST, member_id DESC NULLS LAST, postcode DESC NULLS LAST, pos_id DESC NULLS LAST) AS rn
+    FROM txn_history) WHERE rn = 1),
+kept AS (
+  SELECT *, {_STRICT_TS.format(c='transaction_dt')} AS ts FROM ledger WHERE status IS NOT NULL AND status <> 'FRAUD'),
+ranked AS (
+  SELECT *, rank() OVER (PARTITION BY card_id ORDER BY ts DESC NULLS LAST) AS r FROM kept),
+limits AS (
+  SELECT card_id, avg(amount) AS average, stddev_pop(amount) AS stddev, avg(amount) + 3 * stddev_pop(amount) AS ucl
+  FROM ranked WHERE r <= 10 GROUP BY card_id),
+latest AS (
+  SELECT card_id, transaction_dt, postcode, amount FROM (
+    SELECT *, row_number() OVER (PARTITION BY card_id ORDER BY ts DESC NULLS LAST, amount DESC NULLS LAST,
+      postcode DESC NULLS LAST, transaction_dt DESC NULLS LAST) AS rn FROM kept) WHERE rn = 1),
+profile AS (
+  SELECT m.card_id, m.member_id, m.joindate AS joining_date, m.last_update AS purchase_date, m.country, m.city,
+    CAST(trunc(l.amount) AS BIGINT) AS amount, l.postcode, l.transaction_dt AS transaction_date,
+    CAST(trunc(round(u.ucl, 6)) AS BIGINT) AS card_limit, s.score
+  FROM card_members m JOIN latest l ON m.card_id = l.card_id JOIN limits u ON u.card_id = m.card_id
+  JOIN member_scores s ON s.member_id = m.member_id)"""
+
+CARD_LIMITS_SQL = f"WITH {_LEDGER_CTES} SELECT card_id, average, stddev, ucl FROM limits"
+
+LATEST_TRANSACTIONS_SQL = f"WITH {_LEDGER_CTES} SELECT card_id, transaction_dt, postcode, amount FROM latest"
+
+RECENT_TRANSACTIONS_SQL = (
+    f"WITH {_LEDGER_CTES} SELECT card_id, amount, transaction_dt, CAST(r AS INTEGER) AS txn_rank FROM ranked WHERE r <= 10"
+)
+
+PROFILE_REFRESH_SQL = f"WITH {_LEDGER_CTES} SELECT * FROM profile"
+
+PROFILE_TEXT_EXPORT_SQL = f"""WITH {_LEDGER_CTES}
+SELECT concat_ws(chr(1), {", ".join(f"coalesce(CAST({c} AS VARCHAR), '\\N')" for c in
+    ["card_id", "member_id", "joining_date", "purchase_date", "country", "city", "amount", "postcode",
+     "transaction_date", "card_limit", "score"])}) AS line FROM profile"""
+
+PROFILE_DUPLICATE_CARDS_SQL = f"""WITH {_LEDGER_CTES}
+SELECT card_id, count(*) AS profile_rows, count(DISTINCT member_id) AS distinct_members,
+  count(DISTINCT score) AS distinct_scores
+FROM profile GROUP BY card_id HAVING count(*) > 1"""
+
+PROFILE_COVERAGE_SQL = f"""WITH {_LEDGER_CTES},
+cards AS (SELECT card_id FROM card_members UNION SELECT card_id FROM txn_history)
+SELECT c.card_id,
+  EXISTS (SELECT 1 FROM card_members m WHERE m.card_id = c.card_id) AS in_members,
+  EXISTS (SELECT 1 FROM txn_history h WHERE h.card_id = c.card_id AND h.status IS NOT NULL AND h.status <> 'FRAUD')
+    AS has_non_fraud,
+  EXISTS (SELECT 1 FROM card_members m JOIN member_scores s ON s.member_id = m.member_id
+          WHERE m.card_id = c.card_id AND s.score IS NOT NULL) AS has_score,
+  (SELECT count(*) FROM profile p WHERE p.card_id = c.card_id) AS profile_rows
+FROM cards c"""
+
+PARSE_TXN_TIME_SQL = f"""SELECT transaction_dt, ts AS txn_ts, CAST(epoch(ts) AS BIGINT) AS epoch_s FROM (
+  SELECT transaction_dt, {_STRICT_TS.format(c='transaction_dt')} AS ts
+  FROM (SELECT DISTINCT transaction_dt FROM txn_history WHERE transaction_dt IS NOT NULL))"""
+
+HISTORY_QUALITY_SQL = f"""WITH h AS (
+  SELECT t.*, {_STRICT_TS.format(c='t.transaction_dt')} AS ts,
+    EXISTS (SELECT 1 FROM card_members m WHERE m.card_id = t.card_id) AS issued,
+    EXISTS (SELECT 1 FROM postcode_geo g WHERE g.postcode = t.postcode) AS placed
+  FROM txn_history t)
+SELECT 'unparseable_date' AS defect, count(*) FILTER (WHERE ts IS NULL) AS "rows" FROM h
+UNION ALL SELECT 'null_status', count(*) FILTER (WHERE status IS NULL) FROM h
+UNION ALL SELECT 'other_status', count(*) FILTER (WHERE status IS NOT NULL AND status NOT IN ('GENUINE', 'FRAUD')) FROM h
+UNION ALL SELECT 'null_amount', count(*) FILTER (WHERE amount IS NULL) FROM h
+UNION ALL SELECT 'nonpositive_amount', count(*) FILTER (WHERE amount <= 0) FROM h
+UNION ALL SELECT 'null_member', count(*) FILTER (WHERE member_id IS NULL) FROM h
+UNION ALL SELECT 'unknown_card', count(*) FILTER (WHERE NOT issued) FROM h
+UNION ALL SELECT 'unknown_postcode', count(*) FILTER (WHERE postcode IS NULL OR NOT placed) FROM h
+UNION ALL SELECT 'repeated_row', (SELECT count(*) FROM txn_history) - (SELECT count(*) FROM (SELECT DISTINCT * FROM txn_history))"""
+
+SUM_KEY_PAIRS_SQL = "SELECT DISTINCT card_id, amount FROM txn_history"
