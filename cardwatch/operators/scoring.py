@@ -269,7 +269,7 @@ def fold_input(rows: DataFrame, places: DataFrame) -> DataFrame:
     return located.withColumn("anchor_epoch", epoch_seconds("anchor_ts")).select(*FOLD_INPUT)
 
 
-def score_in_order(fold_rows: DataFrame, rules: Rules = DEFAULT_RULES, partitions: int | None = None) -> DataFrame:
+def score_in_order(fold_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Run the fold; one output row per input row.
 
     Rows are hash-partitioned by card and sorted by (card_id, seq) within each
@@ -277,11 +277,11 @@ def score_in_order(fold_rows: DataFrame, rules: Rules = DEFAULT_RULES, partition
     carries the current card's anchor from batch to batch. No card's rows are
     ever gathered into one in-memory group: the sort spills to disk and the
     fold streams, so a card with a large share of the log costs time in its
-    task but not memory.
+    task but not memory. The partition count is left to the session and to
+    adaptive execution, which may merge small partitions.
     """
     ship_package()
-    n = partitions or int(fold_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = fold_rows.repartition(n, "card_id").sortWithinPartitions("card_id", "seq")
+    ordered = fold_rows.repartition("card_id").sortWithinPartitions("card_id", "seq")
     return ordered.mapInPandas(_fold_partitions(rules), schema=FOLD_SCHEMA)
 
 
