@@ -2,23 +2,20 @@
 
 The anchor is the place and time of the card's last accepted transaction. It
 moves only when a message is GENUINE, so a verdict depends on the verdicts
-before it and no window function can express it. The recurrence runs as one
-fold per card (``groupBy('card_id').applyInPandas``); everything that does
-not depend on the anchor (decoding, the profile join, locations, the limit
-and score rules) is computed by Spark before the fold, and the time and
-location of every row are handed to it as plain numbers.
-
-A long log is replayed in consecutive seq slices. After every slice each
-card's anchor is saved as a table on shared storage and the next slice starts
-from it, so the largest group a task ever holds is one card's rows of one
-slice, and a lost executor costs at most the current slice. The verdicts are
-the same for any choice of slices.
+before it and no window function can express it. The recurrence runs as a
+fold over rows hash-partitioned by (card, chunk) and sorted by seq, in one
+streaming ``mapInPandas`` pass per partition; everything that does not depend
+on the anchor (decoding, the profile join, locations, the limit and score
+rules) is computed by Spark before the fold, and the time and location of
+every row are handed to it as plain numbers.
+
+A card is one chunk unless it is split so that its chunks can be folded in
+parallel (see :mod:`cardwatch.plans.replay`). The same fold, applied to one
+card's rows at a time, serves the streaming query.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -85,6 +82,7 @@ FOLD_SCHEMA = StructType(
         StructField("reason", StringType()),
         StructField("lat", DoubleType()),
         StructField("lon", DoubleType()),
+        StructField("chunk", IntegerType()),
     ]
 )
 
@@ -110,6 +108,7 @@ FOLD_INPUT = [
     "anchor_epoch",
     "anchor_lat",
     "anchor_lon",
+    "chunk",
 ]
 
 ANCHOR_COLUMNS = ["card_id", "anchor_postcode", "anchor_dt", "anchor_ts", "anchor_seq"]
@@ -120,13 +119,16 @@ def _num(x) -> float:
 
 
 def _fold(pdf: pd.DataFrame, carry: tuple | None, rules: Rules) -> tuple[dict, tuple | None]:
-    """Score rows ordered by (card_id, seq); return the scored columns and the last card's (card, anchor).
+    """Score rows ordered by (card_id, chunk, seq); return the scored columns and the last (key, anchor).
 
-    A card's first row takes its starting anchor from the row's anchor columns,
-    unless ``carry`` holds that card's anchor from the rows before.
+    The fold key is (card_id, chunk); a card is one chunk unless it is split
+    (see :func:`cardwatch.plans.replay.fold_with_hot_chunks`). A key's first
+    row takes its starting anchor from the row's anchor columns, unless
+    ``carry`` holds that key's anchor from the rows before.
     """
     n = len(pdf)
-    cards = pdf["card_id"].tolist()
+    chunk = pdf["chunk"].to_numpy(dtype="int64", na_value=0) if "chunk" in pdf else np.zeros(n, dtype="int64")
+    keys = list(zip(pdf["card_id"].tolist(), chunk.tolist()))
     t_l = pdf["txn_epoch"].to_numpy(dtype="float64").tolist()
     lat = pdf["lat"].to_numpy(dtype="float64", na_value=np.nan)
     lon = pdf["lon"].to_numpy(dtype="float64", na_value=np.nan)
@@ -153,8 +155,8 @@ def _fold(pdf: pd.DataFrame, carry: tuple | None, rules: Rules) -> tuple[dict, t
     if anchor is not None:
         a_pc, a_dt, a_t, a_lat, a_lon = anchor
     for i in range(n):
-        if cards[i] != current:
-            current = cards[i]
+        if keys[i] != current:
+            current = keys[i]
             a_pc, a_dt, a_t, a_lat, a_lon = s_pc[i], s_dt[i], s_t[i], s_lat[i], s_lon[i]
         p = None
         if a_t == a_t:
@@ -194,6 +196,7 @@ def _fold(pdf: pd.DataFrame, carry: tuple | None, rules: Rules) -> tuple[dict, t
         "reason": np.where(np.isnan(dist), "unknown_postcode", None),
         "lat": lat,
         "lon": lon,
+        "chunk": chunk.astype("int32"),
     }
     last = (current, (a_pc, a_dt, a_t, a_lat, a_lon)) if n else carry
     return out, last
@@ -207,8 +210,8 @@ def fold_card(pdf: pd.DataFrame, anchor: tuple, rules: Rules = DEFAULT_RULES) ->
     """
     if not pdf["seq"].is_monotonic_increasing:
         pdf = pdf.sort_values("seq", kind="mergesort")
-    card = pdf["card_id"].iloc[0] if len(pdf) else None
-    out, last = _fold(pdf, (card, anchor), rules)
+    key = (pdf["card_id"].iloc[0], int(pdf["chunk"].iloc[0]) if "chunk" in pdf else 0) if len(pdf) else None
+    out, last = _fold(pdf, (key, anchor), rules)
     return pd.DataFrame(out), last[1]
 
 
@@ -266,13 +269,15 @@ def start_from_saved(rows: DataFrame, saved: DataFrame | None) -> DataFrame:
 def fold_input(rows: DataFrame, places: DataFrame) -> DataFrame:
     """Attach the starting anchor's location and epoch, and keep the fold's columns."""
     located = attach_location(rows, places, "anchor_postcode", "anchor_lat", "anchor_lon")
+    if "chunk" not in rows.columns:
+        located = located.withColumn("chunk", F.lit(0))
     return located.withColumn("anchor_epoch", epoch_seconds("anchor_ts")).select(*FOLD_INPUT)
 
 
 def score_in_order(fold_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Run the fold; one output row per input row.
 
-    Rows are hash-partitioned by card and sorted by (card_id, seq) within each
+    Rows are hash-partitioned by (card, chunk) and sorted by (card_id, chunk, seq) within each
     partition; each partition's Arrow batches are folded in one pass that
     carries the current card's anchor from batch to batch. No card's rows are
     ever gathered into one in-memory group: the sort spills to disk and the
@@ -281,7 +286,7 @@ def score_in_order(fold_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     adaptive execution, which may merge small partitions.
     """
     ship_package()
-    ordered = fold_rows.repartition("card_id").sortWithinPartitions("card_id", "seq")
+    ordered = fold_rows.repartition("card_id", "chunk").sortWithinPartitions("card_id", "chunk", "seq")
     return ordered.mapInPandas(_fold_partitions(rules), schema=FOLD_SCHEMA)
 
 

@@ -1,5 +1,10 @@
 """Replaying the retained message log as batch jobs.
 
+Within a slice, a card with more than ``chunk_rows`` rows is split into seq
+chunks that are folded in parallel (:func:`fold_with_hot_chunks`), so that a
+card carrying a large share of the log does not leave one task folding it
+alone.
+
 The log is scored in consecutive seq slices (one by default). Each slice is
 one Spark job: the slice's scoring rows are joined to each card's saved
 anchor, folded per card in seq order, and the scored rows and the advanced
@@ -28,6 +33,9 @@ from cardwatch.plans.jobs import inputs, publish_profile
 from cardwatch.session import run_dir
 from cardwatch.sources.tables import publish, publish_and_read
 
+# Rows of one card above which the card is split into chunks folded in parallel.
+CHUNK_ROWS = 1_000_000
+
 @dataclass
 class Replay:
     scored: DataFrame
@@ -57,6 +65,103 @@ def _in_slice(rows: DataFrame, lo: int | None, hi: int | None) -> DataFrame:
     return rows.where(cond)
 
 
+def _hot_cuts(rows: DataFrame, chunk_rows: int) -> DataFrame | None:
+    """Seq cut points (card_id, cuts) for each card with more than ``chunk_rows`` rows.
+
+    The number of such cards is at most rows / chunk_rows, and so is the total
+    number of cut points, which bounds what is broadcast.
+    """
+    counts = rows.groupBy("card_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > chunk_rows)
+    top, hot = counts.agg(F.max("n"), F.count(F.lit(1))).first()
+    if not hot:
+        return None
+    k = -(-top // chunk_rows)
+    probs = [i / k for i in range(1, k)]
+    hot_rows = rows.join(F.broadcast(counts.select("card_id")), on="card_id", how="left_semi")
+    # Cut points are seq values of the card's own rows; distinct, they number
+    # the chunks 0, 1, 2, ... without gaps and no chunk is empty.
+    cuts = F.array_distinct(F.percentile_approx("seq", probs, 10000))
+    return hot_rows.groupBy("card_id").agg(cuts.alias("cuts"))
+
+
+def _same(a: str, b: str):
+    return F.col(a).eqNullSafe(F.col(b))
+
+
+def fold_with_hot_chunks(rows: DataFrame, places: DataFrame, folder: str, rules: Rules = DEFAULT_RULES,
+                         chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Sequential scoring of ``rows`` with hot cards split into chunks folded in parallel.
+
+    Two runs of the recurrence coincide from the first row both accept, so a
+    chunk's result hardly depends on the anchor it starts from. Round 0 folds
+    every chunk from the card's starting anchor. After each round, each chunk
+    is given the anchor its predecessor ended with; only chunks whose starting
+    anchor changed are folded again, until none changes. A card's first chunk
+    is exact from round 0, and chunk k is exact by round k at the latest, so
+    the result is exactly the sequential one; typically two or three rounds
+    settle every chunk. Only hot cards' chunks take part after round 0.
+    """
+    spark = rows.sparkSession
+    cuts = _hot_cuts(rows, chunk_rows)
+    if cuts is None:
+        return S.finish_scored(S.score_in_order(S.fold_input(rows, places), rules))
+
+    position = F.coalesce(F.size(F.filter(F.col("cuts"), lambda c: c <= F.col("seq"))), F.lit(0))
+    chunked = rows.join(F.broadcast(cuts), on="card_id", how="left").withColumn("chunk", position.cast("int")).drop("cuts")
+    chunked = publish_and_read(chunked, f"{folder}/chunked")
+    hot = chunked.where(F.col("chunk") > 0).select("card_id").distinct()
+    hot_rows = chunked.join(F.broadcast(hot), on="card_id", how="left_semi")
+    chunks = hot_rows.groupBy("card_id", "chunk").agg(
+        F.max("anchor_postcode").alias("e_pc"), F.max("anchor_dt").alias("e_dt"), F.max("anchor_ts").alias("e_ts")
+    )
+    entries = publish_and_read(chunks, f"{folder}/entries/round=000")
+
+    def scored_of(part: DataFrame) -> DataFrame:
+        folded = S.score_in_order(S.fold_input(part, places), rules)
+        return folded.withColumn("txn_ts", F.timestamp_seconds("txn_epoch")).select(*S.SCORED_COLUMNS, "chunk")
+
+    scored_of(chunked).write.mode("errorifexists").parquet(f"{folder}/rounds/round=0")
+    todo = entries
+    r = 0
+    while True:
+        done = spark.read.parquet(f"{folder}/rounds/round={r}")
+        genuine_last = (
+            done.join(F.broadcast(hot), on="card_id", how="left_semi")
+            .where(F.col("status") == F.lit("GENUINE"))
+            .groupBy("card_id", "chunk")
+            .agg(F.max_by(F.struct("postcode", "transaction_dt", "txn_ts"), F.col("seq")).alias("g"))
+        )
+        exits = todo.join(genuine_last, on=["card_id", "chunk"], how="left").select(
+            "card_id",
+            (F.col("chunk") + 1).alias("chunk"),
+            F.when(F.col("g").isNotNull(), F.col("g.postcode")).otherwise(F.col("e_pc")).alias("x_pc"),
+            F.when(F.col("g").isNotNull(), F.col("g.transaction_dt")).otherwise(F.col("e_dt")).alias("x_dt"),
+            F.when(F.col("g").isNotNull(), F.col("g.txn_ts")).otherwise(F.col("e_ts")).alias("x_ts"),
+        )
+        moved = entries.join(exits, on=["card_id", "chunk"], how="inner").where(
+            ~(_same("e_pc", "x_pc") & _same("e_dt", "x_dt") & _same("e_ts", "x_ts"))
+        )
+        todo = publish_and_read(
+            moved.select("card_id", "chunk", F.col("x_pc").alias("e_pc"), F.col("x_dt").alias("e_dt"),
+                         F.col("x_ts").alias("e_ts")),
+            f"{folder}/entries/round={r + 1:03d}",
+        )
+        if todo.isEmpty():
+            break
+        r += 1
+        kept = entries.join(todo.select("card_id", "chunk"), on=["card_id", "chunk"], how="left_anti")
+        entries = publish_and_read(kept.unionByName(todo), f"{folder}/entries/all={r:03d}")
+        again = chunked.join(F.broadcast(todo), on=["card_id", "chunk"], how="inner").select(
+            *[c for c in chunked.columns if c not in ("anchor_postcode", "anchor_dt", "anchor_ts")],
+            F.col("e_pc").alias("anchor_postcode"), F.col("e_dt").alias("anchor_dt"), F.col("e_ts").alias("anchor_ts"),
+        )
+        scored_of(again).write.mode("errorifexists").parquet(f"{folder}/rounds/round={r}")
+
+    every = spark.read.parquet(f"{folder}/rounds")
+    last = every.groupBy("card_id", "chunk").agg(F.max("round").alias("round"))
+    return every.join(last, on=["card_id", "chunk", "round"], how="left_semi").select(*S.SCORED_COLUMNS)
+
+
 def replay_slices(
     rows: DataFrame,
     places: DataFrame,
@@ -64,6 +169,7 @@ def replay_slices(
     bounds: list[tuple[int | None, int | None]],
     saved: DataFrame | None = None,
     rules: Rules = DEFAULT_RULES,
+    chunk_rows: int = CHUNK_ROWS,
 ) -> Replay:
     """Score ``rows`` (see :func:`cardwatch.operators.scoring.scoring_rows`) slice by slice.
 
@@ -75,7 +181,7 @@ def replay_slices(
     anchors = saved
     for k, (lo, hi) in enumerate(bounds):
         part = S.start_from_saved(_in_slice(rows, lo, hi), anchors)
-        scored = S.finish_scored(S.score_in_order(S.fold_input(part, places), rules))
+        scored = fold_with_hot_chunks(part, places, f"{folder}/chunks/slice={k:06d}", rules, chunk_rows)
         scored_path = f"{folder}/scored/slice={k:06d}"
         scored.write.mode("errorifexists").parquet(scored_path)
         written = spark.read.parquet(scored_path)
@@ -108,6 +214,7 @@ def run_batch_replay(
     data_dir: str,
     rules: Rules = DEFAULT_RULES,
     slices: int = 1,
+    chunk_rows: int = CHUNK_ROWS,
 ) -> ReplayJob:
     """Re-score the whole message log from its start, as the stream would.
 
@@ -128,7 +235,7 @@ def run_batch_replay(
 
     places = locations(t.geo)
     rows = S.scoring_rows(valid, lookup, places, rules)
-    replay = replay_slices(rows, places, folder, slice_bounds(rows, slices), None, rules)
+    replay = replay_slices(rows, places, folder, slice_bounds(rows, slices), None, rules, chunk_rows)
 
     ledger = publish_and_read(L.upsert_ledger(L.ledger_backfill(t.history), replay.scored), f"{folder}/ledger")
     advanced = publish_and_read(R.advance_profile(profile, replay.anchors), f"{folder}/profile")

@@ -73,3 +73,12 @@ def test_refresh_and_resume_first_phase_matches_replay(spark, replayed):
     full = {r.seq: r.status for r in job.scored.where(F.col("seq") < cut).collect()}
     assert all(resumed[s] == st for s, st in full.items())
     assert jobs.profile_duplicate_cards(spark, d).count() == job.profile.groupBy("card_id").count().where("count > 1").count()
+
+
+def test_hot_cards_split_into_chunks_give_exact_verdicts(spark, replayed):
+    d, job = replayed
+    split = run_batch_replay(spark, d, chunk_rows=15)
+    a = {r.seq: (r.status, r.elapsed_s, r.speed_ok) for r in job.scored.collect()}
+    b = {r.seq: (r.status, r.elapsed_s, r.speed_ok) for r in split.scored.collect()}
+    assert a == b
+    assert {r.card_id: r.anchor_seq for r in split.anchors.collect()} == {r.card_id: r.anchor_seq for r in job.anchors.collect()}

@@ -38,11 +38,11 @@ def lookup_df(spark, cards):
     return df.withColumn("anchor_ts", parse_day_first("anchor_dt"))
 
 
-def run(spark, scratch, messages, cards, geo_rows, bounds=((None, None),)):
+def run(spark, scratch, messages, cards, geo_rows, bounds=((None, None),), chunk_rows=1_000_000):
     msgs = spark.createDataFrame(messages, "seq long, value string")
     places = spark.createDataFrame(geo_rows, "postcode string, lat double, lon double")
     rows = S.scoring_rows(valid_messages(classify_messages(msgs)), lookup_df(spark, cards), places)
-    result = replay_slices(rows, places, f"{scratch}/r{random.random()}", list(bounds))
+    result = replay_slices(rows, places, f"{scratch}/r{random.random()}", list(bounds), chunk_rows=chunk_rows)
     return {r.seq: r for r in result.scored.collect()}, {r.card_id: r for r in result.anchors.collect()}
 
 
@@ -99,12 +99,13 @@ def test_random_log_matches_plain_loop(spark, scratch):
         if rng.random() < 0.05:
             messages.append((seq + 1000, messages[-1][1]))
     want = score_sequentially(messages, {c: dict(v) for c, v in cards.items()}, {g[0]: (g[1], g[2]) for g in geo})
-    got, _ = run(spark, scratch, messages, cards, geo, [(None, 100), (100, 250), (250, None)])
-    assert set(got) == set(want)
-    for seq, (status, speed_ok, e, p, d) in want.items():
-        r = got[seq]
-        assert (r.status, r.speed_ok, r.elapsed_s, r.permitted_km) == (status, speed_ok, e, p), seq
-        assert (r.distance_km is None) == (d is None)
+    for bounds, chunk_rows in (([(None, 100), (100, 250), (250, None)], 1_000_000), ([(None, None)], 10)):
+        got, _ = run(spark, scratch, messages, cards, geo, bounds, chunk_rows)
+        assert set(got) == set(want)
+        for seq, (status, speed_ok, e, p, d) in want.items():
+            r = got[seq]
+            assert (r.status, r.speed_ok, r.elapsed_s, r.permitted_km) == (status, speed_ok, e, p), seq
+            assert (r.distance_km is None) == (d is None)
 
 
 def test_fixed_profile_rules_do_not_move_anchor(spark):
