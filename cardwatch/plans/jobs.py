@@ -23,7 +23,6 @@ from cardwatch.operators import ledger as L
 from cardwatch.operators import profile as P
 from cardwatch.operators import reports as R
 from cardwatch.operators import rules as RU
-from cardwatch.operators import scoring as S
 from cardwatch.session import run_dir
 from cardwatch.sources.tables import publish, publish_and_read, read_table, spread
 

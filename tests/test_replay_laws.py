@@ -24,7 +24,7 @@ def test_every_message_once(spark, replayed):
 def test_reports_add_up(spark, replayed):
     d, job = replayed
     valid = job.scored.count() + job.unknown.count()
-    daily = job.scored.sparkSession.createDataFrame(R.daily_verdict_counts(job.scored, job.unknown).collect())
+    daily = R.daily_verdict_counts(job.scored, job.unknown)
     sums = daily.agg(F.sum("genuine"), F.sum("fraud"), F.sum("unknown")).first()
     assert sum(sums) == valid
     rules = {r.rule: r for r in R.rule_failure_counts(job.scored).collect()}
