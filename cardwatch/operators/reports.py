@@ -281,3 +281,31 @@ def content_key_collisions(valid: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("identities"), F.sum("n").cast("long").alias("messages")
     )
     return per_key.where(F.col("identities") >= 2)
+
+
+def member_exposure(scored: DataFrame, members: DataFrame) -> DataFrame:
+    """Per member: cards held, scored messages across them, verdicts and accepted spend.
+
+    A member can hold several cards that share one score, so reviews look at
+    the member across cards. Scored rows are first reduced to one row per card
+    (map-side partial aggregation), so a card with a large share of the
+    messages is a single row before it meets the member table; a card held by
+    several members counts for each of them.
+    """
+    per_card = scored.groupBy("card_id").agg(
+        F.count(F.lit(1)).alias("scored"),
+        _count_if(F.col("status") == F.lit(GENUINE)).alias("genuine"),
+        _count_if(F.col("status") == F.lit(FRAUD)).alias("fraud"),
+        F.sum(F.when(F.col("status") == F.lit(GENUINE), F.col("amount"))).alias("genuine_amount"),
+        F.max(F.when(F.col("status") == F.lit(GENUINE), F.col("seq"))).alias("last_genuine_seq"),
+    )
+    holders = members.select("member_id", "card_id").distinct()
+    joined = holders.join(per_card, on="card_id", how="left")
+    return joined.groupBy("member_id").agg(
+        F.count(F.lit(1)).alias("cards"),
+        F.coalesce(F.sum("scored"), F.lit(0)).cast("long").alias("scored"),
+        F.coalesce(F.sum("genuine"), F.lit(0)).cast("long").alias("genuine"),
+        F.coalesce(F.sum("fraud"), F.lit(0)).cast("long").alias("fraud"),
+        F.coalesce(F.sum("genuine_amount"), F.lit(0.0)).alias("genuine_amount"),
+        F.max("last_genuine_seq").alias("last_genuine_seq"),
+    )

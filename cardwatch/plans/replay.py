@@ -342,3 +342,9 @@ def refresh_and_resume(spark: SparkSession, data_dir: str, cut_seq: int | None =
     rows2 = S.scoring_rows(valid.where(F.col("seq") >= cut_seq), P.card_lookup(after), places, rules)
     phase2 = replay_slices(rows2, places, f"{folder}/phase2", [(None, None)], phase1.anchors, rules)
     return phase1.scored.unionByName(phase2.scored)
+
+
+def member_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per member, the replay's verdicts and accepted spend across all cards the member holds."""
+    job = run_batch_replay(spark, data_dir)
+    return R.member_exposure(job.scored, inputs(spark, data_dir).members)

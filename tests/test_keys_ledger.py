@@ -68,3 +68,17 @@ def test_collision_reports(spark):
                                   ("102", "m", 249.0, "1", 1, "t", "GENUINE"), ("7", "m", 1.0, "1", 1, "t", "GENUINE")], HIST)
     got = [tuple(r) for r in R.sum_key_collisions(hist).collect()]
     assert got == [(4011953151, 2, 3)]
+
+
+def test_member_exposure_across_cards(spark):
+    scored = spark.createDataFrame(
+        [(1, "c1", 10.0, "GENUINE"), (2, "c1", 5.0, "FRAUD"), (3, "c2", 7.5, "GENUINE"), (4, "c3", 1.0, "FRAUD")],
+        "seq long, card_id string, amount double, status string")
+    members = spark.createDataFrame(
+        [("c1", "m1"), ("c2", "m1"), ("c2", "m1"), ("c3", "m2"), ("c3", "m3"), ("c4", "m4")],
+        "card_id string, member_id string")
+    got = {r.member_id: r for r in R.member_exposure(scored, members).collect()}
+    assert (got["m1"].cards, got["m1"].scored, got["m1"].genuine, got["m1"].fraud) == (2, 3, 2, 1)
+    assert got["m1"].genuine_amount == 17.5 and got["m1"].last_genuine_seq == 3
+    assert got["m2"].fraud == 1 and got["m3"].fraud == 1
+    assert (got["m4"].cards, got["m4"].scored, got["m4"].last_genuine_seq) == (1, 0, None)
