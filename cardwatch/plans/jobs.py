@@ -229,7 +229,7 @@ def compact_ledger_log(spark: SparkSession, log_path: str, table_path: str) -> D
     return publish_and_read(L.compact_ledger(spark.read.parquet(log_path)), table_path)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 #
 # DuckDB statements over views named after the input tables. Each states what
 # one job returns, written independently of the Spark plans, so that tests

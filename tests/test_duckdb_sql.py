@@ -48,7 +48,7 @@ def duck(data_root):
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql,job", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, duck, data_root, sf, name, sql, job):
+def test_job_matches_duckdb_sql(spark, duck, data_root, sf, name, sql, job):
     want = duck[sf].execute(sql).fetchall()
     df = job(spark, f"{data_root}/{sf}")
     got = [tuple(r) for r in df.collect()]
