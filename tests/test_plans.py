@@ -41,6 +41,7 @@ def test_only_the_fold_runs_python(spark, data_root):
 def test_rewriting_a_micro_batch_changes_nothing(spark, data_root):
     d = f"{data_root}/sf0.001"
     folder = run_dir(spark, "test_rewrite")
+    # Made-up micro-batch for the test: one scored row and one broken message.
     batch = spark.createDataFrame(
         [(1, "c", "m", 10.0, "1", "7", "01-01-2024 00:00:00", 1704067200, 100, 500, 10, 2, 1.0, True, True, True, False,
           "GENUINE", None, 0.0, 0.0, 0, None, None, "scored"),
