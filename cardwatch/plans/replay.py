@@ -68,8 +68,10 @@ def _in_slice(rows: DataFrame, lo: int | None, hi: int | None) -> DataFrame:
 def _hot_cuts(rows: DataFrame, chunk_rows: int) -> DataFrame | None:
     """Seq cut points (card_id, cuts) for each card with more than ``chunk_rows`` rows.
 
-    The number of such cards is at most rows / chunk_rows, and so is the total
-    number of cut points, which bounds what is broadcast.
+    ``rows`` needs only card_id and seq, and may hold more rows than are
+    scored (any cut points give exact results). The number of such cards is at
+    most rows / chunk_rows, and so is the total number of cut points, which
+    bounds what is broadcast.
     """
     counts = rows.groupBy("card_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > chunk_rows)
     top, hot = counts.agg(F.max("n"), F.count(F.lit(1))).first()
@@ -89,7 +91,7 @@ def _same(a: str, b: str):
 
 
 def fold_with_hot_chunks(rows: DataFrame, places: DataFrame, folder: str, rules: Rules = DEFAULT_RULES,
-                         chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+                         chunk_rows: int = CHUNK_ROWS, keys: DataFrame | None = None) -> DataFrame:
     """Sequential scoring of ``rows`` with hot cards split into chunks folded in parallel.
 
     Two runs of the recurrence coincide from the first row both accept, so a
@@ -100,9 +102,12 @@ def fold_with_hot_chunks(rows: DataFrame, places: DataFrame, folder: str, rules:
     is exact from round 0, and chunk k is exact by round k at the latest, so
     the result is exactly the sequential one; typically two or three rounds
     settle every chunk. Only hot cards' chunks take part after round 0.
+
+    ``keys`` (card_id, seq), when given, is a cheaper superset of ``rows`` to
+    find hot cards and cut points from, such as the stored decoded messages.
     """
     spark = rows.sparkSession
-    cuts = _hot_cuts(rows, chunk_rows)
+    cuts = _hot_cuts(keys if keys is not None else rows, chunk_rows)
     if cuts is None:
         return S.finish_scored(S.score_in_order(S.fold_input(rows, places), rules))
 
@@ -170,6 +175,7 @@ def replay_slices(
     saved: DataFrame | None = None,
     rules: Rules = DEFAULT_RULES,
     chunk_rows: int = CHUNK_ROWS,
+    keys: DataFrame | None = None,
 ) -> Replay:
     """Score ``rows`` (see :func:`cardwatch.operators.scoring.scoring_rows`) slice by slice.
 
@@ -181,7 +187,8 @@ def replay_slices(
     anchors = saved
     for k, (lo, hi) in enumerate(bounds):
         part = S.start_from_saved(_in_slice(rows, lo, hi), anchors)
-        scored = fold_with_hot_chunks(part, places, f"{folder}/chunks/slice={k:06d}", rules, chunk_rows)
+        slice_keys = _in_slice(keys, lo, hi) if keys is not None else None
+        scored = fold_with_hot_chunks(part, places, f"{folder}/chunks/slice={k:06d}", rules, chunk_rows, slice_keys)
         scored_path = f"{folder}/scored/slice={k:06d}"
         scored.write.mode("errorifexists").parquet(scored_path)
         written = spark.read.parquet(scored_path)
@@ -235,7 +242,8 @@ def run_batch_replay(
 
     places = locations(t.geo)
     rows = S.scoring_rows(valid, lookup, places, rules)
-    replay = replay_slices(rows, places, folder, slice_bounds(rows, slices), None, rules, chunk_rows)
+    keys = valid.select("card_id", "seq")
+    replay = replay_slices(rows, places, folder, slice_bounds(keys, slices), None, rules, chunk_rows, keys)
 
     ledger = publish_and_read(L.upsert_ledger(L.ledger_backfill(t.history), replay.scored), f"{folder}/ledger")
     advanced = publish_and_read(R.advance_profile(profile, replay.anchors), f"{folder}/profile")
