@@ -315,3 +315,48 @@ UNION ALL SELECT 'unknown_postcode', count(*) FILTER (WHERE postcode IS NULL OR
 UNION ALL SELECT 'repeated_row', (SELECT count(*) FROM txn_history) - (SELECT count(*) FROM (SELECT DISTINCT * FROM txn_history))"""
 
 SUM_KEY_PAIRS_SQL = "SELECT DISTINCT card_id, amount FROM txn_history"
+
+# Message validation in DuckDB's JSON functions: the same checks in the same
+# order, each field's JSON type read once.
+_CLASSIFIED_MESSAGES = r"""
+WITH m0 AS (SELECT seq, value, coalesce(json_valid(value), false) AS ok FROM txn_messages),
+m AS (SELECT seq, value, ok, CASE WHEN ok THEN value ELSE '0' END AS jv FROM m0),
+t AS (
+  SELECT seq, value, ok AND json_type(jv) = 'OBJECT' AS is_object,
+    json_type(jv, '$.card_id') AS t_card,
+    json_type(jv, '$.member_id') AS t_member,
+    json_type(jv, '$.amount') AS t_amount,
+    json_type(jv, '$.postcode') AS t_postcode,
+    json_type(jv, '$.pos_id') AS t_pos,
+    json_type(jv, '$.transaction_dt') AS t_dt,
+    json_extract_string(jv, '$.card_id') AS card_id,
+    json_extract_string(jv, '$.member_id') AS member_id,
+    json_extract_string(jv, '$.amount') AS amount_text,
+    json_extract_string(jv, '$.postcode') AS postcode,
+    json_extract_string(jv, '$.pos_id') AS pos_id,
+    json_extract_string(jv, '$.transaction_dt') AS transaction_dt
+  FROM m),
+c AS (
+  SELECT *,
+    CASE WHEN t_amount = 'VARCHAR' THEN
+           CASE WHEN regexp_full_match(amount_text, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+                THEN TRY_CAST(trim(amount_text) AS DOUBLE) END
+         WHEN t_amount IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN TRY_CAST(amount_text AS DOUBLE) END AS amount,
+    CASE WHEN regexp_full_match(transaction_dt, '[0-9]{2}-[0-9]{2}-[0-9]{4} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+         THEN try_strptime(transaction_dt, '%d-%m-%Y %H:%M:%S') END AS txn_ts
+  FROM t),
+r AS (
+  SELECT *,
+    CASE WHEN NOT is_object OR list_has_any([t_card, t_member, t_amount, t_postcode, t_pos, t_dt], ['OBJECT', 'ARRAY']) THEN 'bad_json'
+         WHEN t_card IS NULL OR t_member IS NULL OR t_amount IS NULL OR t_postcode IS NULL OR t_pos IS NULL OR t_dt IS NULL
+           OR 'NULL' IN (t_card, t_member, t_amount, t_postcode, t_pos, t_dt) THEN 'missing_field'
+         WHEN NOT regexp_full_match(card_id, '[+-]?[0-9]+') OR TRY_CAST(card_id AS BIGINT) IS NULL THEN 'bad_card'
+         WHEN amount IS NULL OR isnan(amount) OR isinf(amount) THEN 'bad_amount'
+         WHEN txn_ts IS NULL THEN 'bad_date' END AS reject_reason
+  FROM c)"""
+MESSAGE_DECODE_SQL = _CLASSIFIED_MESSAGES + " SELECT seq, card_id, member_id, amount, postcode, pos_id, transaction_dt, txn_ts FROM r WHERE reject_reason IS NULL"
+MESSAGE_REJECTS_SQL = _CLASSIFIED_MESSAGES + " SELECT seq, value, reject_reason FROM r WHERE reject_reason IS NOT NULL"
+REJECT_REASON_COUNTS_SQL = _CLASSIFIED_MESSAGES + (
+    " SELECT reject_reason, count(*) AS messages, min(seq) AS first_seq FROM r WHERE reject_reason IS NOT NULL"
+    " GROUP BY reject_reason"
+)

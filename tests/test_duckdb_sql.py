@@ -17,6 +17,9 @@ CASES = [
     ("profile_coverage", jobs.PROFILE_COVERAGE_SQL, jobs.profile_coverage),
     ("parse_txn_time", jobs.PARSE_TXN_TIME_SQL, jobs.parse_txn_time),
     ("history_quality", jobs.HISTORY_QUALITY_SQL, jobs.history_quality),
+    ("message_decode", jobs.MESSAGE_DECODE_SQL, jobs.message_decode),
+    ("message_rejects", jobs.MESSAGE_REJECTS_SQL, jobs.message_rejects),
+    ("reject_reason_counts", jobs.REJECT_REASON_COUNTS_SQL, jobs.reject_reason_counts),
 ]
 
 
