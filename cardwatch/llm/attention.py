@@ -6,6 +6,8 @@ import numpy as np
 
 # Class ids with a fixed meaning: nothing (before a text), and the start and end of a text.
 PAD, EDGE = 0, 1
+# Bound of all weights but the last class's own; no exponent then leaves the range of 32-bit floats.
+LARGEST = 1.5
 
 
 class Attention:
@@ -41,11 +43,27 @@ class Attention:
         return {"query": query, "key": key, "value": value, "share": score, "seen": seen, "logit": logit, "late": late}
 
     def log_probabilities(self, x: np.ndarray, target: np.ndarray) -> np.ndarray:
-        """Natural log probability of ``target`` (windows, stride) after the windows ``x`` (windows, context)."""
-        logit = self._forward(x)["logit"]
-        top = logit.max(axis=2, keepdims=True)
-        hit = np.take_along_axis(logit, target[:, :, None].astype(np.int64), 2)[:, :, 0]
-        return hit - top[:, :, 0] - np.log(np.exp(logit - top).sum(axis=2))
+        """Natural log probability of ``target`` (windows, stride) after the windows ``x`` (windows, context).
+
+        The same numbers as in training with fewer passes: hidden places and the
+        sums of both softmaxes come out of the matrix products, as extra columns.
+        """
+        w, late = self.weights, x[:, self.context - self.stride:]
+        scale = np.float32(self.width**-0.5)
+        hidden = np.where(np.arange(self.classes) == PAD, np.float32(-1e9), np.float32(0))[:, None]
+        query = np.hstack([w["query"] * scale, np.ones_like(hidden)])[late]
+        query[:, :, :-1] += w["query_at"] * scale
+        key = np.hstack([w["key"], hidden])[x]
+        key[:, :, :-1] += w["key_at"]
+        share = query @ key.transpose(0, 2, 1)
+        np.exp(share, out=share)
+        share *= self.future == 0
+        seen = share @ np.hstack([w["value"], np.ones_like(hidden)])[x]
+        logit = (seen[:, :, :-1] / seen[:, :, -1:]).reshape(-1, self.width) @ w["out"]
+        logit += w["next"][late.ravel()]
+        hit = logit[np.arange(len(logit)), target.ravel()]
+        np.exp(logit, out=logit)
+        return (hit - np.log(logit @ np.ones(self.classes, np.float32))).reshape(target.shape)
 
     def loss_and_gradients(self, x: np.ndarray, target: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
         """Mean negative log probability of targets that are not PAD, and its gradient for every weight."""
@@ -68,7 +86,7 @@ class Attention:
         grads["out"] = f["seen"].reshape(-1, self.width).T @ logit.reshape(-1, self.classes)
         return float(loss), grads
 
-    def train(self, x: np.ndarray, target: np.ndarray, steps: int = 300, batch: int = 128, rate: float = 0.02, seed: int = 6) -> None:
+    def train(self, x: np.ndarray, target: np.ndarray, steps: int = 500, batch: int = 128, rate: float = 0.02, seed: int = 6) -> None:
         """Fit the weights with Adam, starting from the classes' own frequencies."""
         if not len(x):
             return
@@ -86,7 +104,8 @@ class Attention:
                 mean[k] = 0.9 * mean[k] + 0.1 * g
                 square[k] = 0.99 * square[k] + 0.01 * g * g
                 move = mean[k] / (1 - 0.9**step) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-8)
-                self.weights[k] = (self.weights[k] - rate * (1 - step / (steps + 1)) * move).astype(np.float32)
+                moved = self.weights[k] - rate * (1 - step / (steps + 1)) * move
+                self.weights[k] = (moved if k == "next" else moved.clip(-LARGEST, LARGEST)).astype(np.float32)
 
     def windows(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Overlapping windows over texts of class ids, each place of a text predicted in exactly one.
@@ -105,7 +124,7 @@ class Attention:
         both = stream[places] if len(places) else np.zeros((0, self.context + 1), np.uint8)
         return both[:, :-1], both[:, self.context - self.stride + 1:], counts
 
-    def score(self, texts: list[bytes], at_once: int = 2048) -> np.ndarray:
+    def score(self, texts: list[bytes], at_once: int = 256) -> np.ndarray:
         """Natural log probability of each text of class ids and its end."""
         x, target, counts = self.windows(texts)
         sums = np.zeros(len(x))

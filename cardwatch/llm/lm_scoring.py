@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.attention import EDGE, Attention
-from cardwatch.llm.common import Memory, share_file, slices, stored
+from cardwatch.llm.common import share_file, slices, stored
 from cardwatch.llm.subwords import word_ids
 
 # Classes of subword ids; the most frequent ids have a class of their own.
-CLASSES, OWN_CLASS = 64, 44
+CLASSES, OWN_CLASS = 128, 100
 # Words counted together in a task before their counts are handed on.
 COUNTED_AT_ONCE = 400_000
 
@@ -82,8 +82,8 @@ class SubwordClasses:
         of_id[rest] = first + np.minimum((before / max(1, n[rest].sum()) * (CLASSES - first)).astype(int), CLASSES - first - 1)
         return SubwordClasses(of_id, np.log10(n / np.bincount(of_id, n, CLASSES)[of_id]))
 
-    def of_word(self, ids: bytes) -> tuple[bytes, float]:
-        """Class ids of a word's subwords, and the log10 probability of the subwords given their classes."""
+    def of_text(self, ids: bytes) -> tuple[bytes, float]:
+        """Class ids of a text's subwords, and the log10 probability of the subwords given their classes."""
         subwords = np.frombuffer(ids, "<u4")
         return self.of_id[subwords].tobytes(), float(self.share[subwords].sum())
 
@@ -127,7 +127,7 @@ def score_texts(documents: DataFrame, tokenizer_path: str, training: Column, id_
 
     def class_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = [classes.value.of_word(word_ids(tokenizer.value).of_text((t or b"").lower()))[0] for t in batch["text"].to_pylist()]
+            found = [classes.value.of_text(word_ids(tokenizer.value).of_text((t or b"").lower()))[0] for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["classes"])
 
     model = Attention(CLASSES)
@@ -141,19 +141,19 @@ def score_texts(documents: DataFrame, tokenizer_path: str, training: Column, id_
         model, common, ends = shared.value
         logs = {w: math.log10(n + 1) for w, n in common.items()}
         encoder = word_ids(tokenizer.value)
-        of_word = Memory(lambda word: classes.value.of_word(encoder.words[word]))
         for batch in slices(batches, 128):
             known, sums, sizes, rare, inputs, shares = [], [], [], [], [], []
             for text in batch["text"].to_pylist():
                 words = (text or b"").lower().split()
-                found = [x for w in words if (x := logs.get(w)) is not None]
-                known.append(len(found) + (ends > 0))
-                sums.append(math.fsum(found) + math.log10(ends + 1))
+                found = list(map(logs.get, words))
+                unknown = found.count(None)
+                known.append(len(words) - unknown + (ends > 0))
+                sums.append(math.fsum(filter(None, found)) + math.log10(ends + 1))
                 sizes.append(len(words) + 1)
-                rare.append(list(Counter(w for w in words if w not in logs).items()) if len(found) < len(words) else [])
-                parts = [of_word[w] for w in words]
-                inputs.append(b"".join([p[0] for p in parts]))
-                shares.append(math.fsum([p[1] for p in parts]))
+                rare.append(list(Counter([w for w, x in zip(words, found) if x is None]).items()) if unknown else [])
+                of_text, share = classes.value.of_text(b"".join(encoder.of_words(words)))
+                inputs.append(of_text)
+                shares.append(share)
             scores = model.score(inputs) / math.log(10) + np.array(shares)
             pairs = pa.array(rare, pa.map_(pa.binary(), pa.int64()))
             yield pa.RecordBatch.from_arrays(
