@@ -8,10 +8,11 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
+from cardwatch.llm.bpe import byte_letters
 from cardwatch.llm.common import Memory, pack_ids
 
-# ASCII letters, then ASCII punctuation but for the apostrophe, which can start an ending like 's.
-SIMPLE_WORD = re.compile(rb"([a-z]*)([!-&(-/:-@\[-`{-~]*)")
+# Letters of ASCII and Latin-1, then ASCII punctuation but for the apostrophe, which can start an ending like 's.
+SIMPLE_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
 
 
 class WordIds:
@@ -19,7 +20,7 @@ class WordIds:
 
     Such a tokenizer never joins or changes anything across ASCII white space,
     so a text's ids are those of its words in turn. Nor does it join letters
-    with the punctuation after them: a word of ASCII letters and punctuation goes
+    with the punctuation after them: a word of common letters and punctuation goes
     to the merge model in these two parts, any other to the whole tokenizer.
     """
 
@@ -28,14 +29,23 @@ class WordIds:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
+        letter = {byte: letter for letter, byte in byte_letters().items()}
+        self.accented = {code: "".join(letter[b] for b in chr(code).encode()) for code in range(0xC0, 0x100)}
         self.words = Memory(self._word)
-        self.parts = Memory(lambda part: pack_ids([t.id for t in self.tokenizer.model.tokenize(part.decode())]) if part else b"")
+        self.parts = Memory(self._part)
+
+    def _part(self, part: str) -> bytes:
+        letters = part if part.isascii() else part.translate(self.accented)
+        return pack_ids([t.id for t in self.model.tokenize(letters)])
 
     def _word(self, word: bytes) -> bytes:
-        simple = SIMPLE_WORD.fullmatch(word.lower())
-        if simple:
-            return self.parts[simple[1]] + self.parts[simple[2]]
-        return pack_ids(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
+        text = word.decode()
+        simple = SIMPLE_WORD.fullmatch(text)
+        if not simple:
+            return pack_ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        letters, marks = simple.groups()
+        return self.parts[letters.lower()] + self.parts[marks] if marks else self.parts[letters.lower()]
 
     def of_words(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word."""
