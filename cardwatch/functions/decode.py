@@ -23,8 +23,11 @@ FIELDS = ["card_id", "member_id", "amount", "postcode", "pos_id", "transaction_d
 
 # Text forms accepted as an amount: an optionally signed decimal number with an
 # optional exponent, white space around it allowed.
-AMOUNT_TEXT_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-CARD_PATTERN = r"^[+-]?[0-9]+$"
+AMOUNT_TEXT_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+CARD_PATTERN = r"^[+-]?[0-9]+\z"
+
+# The number after a field's name, past other text and whole strings before it.
+NUMBER_LITERAL = r'^(?:[^"]|"(?:[^"\\]++|\\.)*+")*?"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)'
 
 REJECT_REASONS = ["bad_json", "missing_field", "bad_card", "bad_amount", "bad_date"]
 
@@ -32,11 +35,22 @@ REJECT_REASONS = ["bad_json", "missing_field", "bad_card", "bad_amount", "bad_da
 def _type_of(field: str) -> Column:
     # JSON type name of a field: None when absent, 'VOID' when null,
     # 'OBJECT<...>' or 'ARRAY<...>' for structures, a scalar type otherwise.
-    return F.expr(f"schema_of_variant(variant_get(_v, '$.{field}'))")
+    return F.expr(f"schema_of_variant(variant_get(_v, '$[0].{field}'))")
 
 
 def _text_of(field: str) -> Column:
-    return F.expr(f"try_variant_get(_v, '$.{field}', 'string')")
+    return F.expr(f"try_variant_get(_v, '$[0].{field}', 'string')")
+
+
+def _as_sent(field: str) -> Column:
+    """Text of a field exactly as sent.
+
+    A parsed number forgets trailing zeros, the sign of -0 and digits beyond 38,
+    so the literal of such a number is taken from the message itself.
+    """
+    literal = F.regexp_extract("value", NUMBER_LITERAL.format(field=field), 1)
+    altered = F.col(f"_t_{field}").rlike("^(DECIMAL|DOUBLE|FLOAT)") | ((F.col(f"_t_{field}") == "BIGINT") & (F.col(field) == "0"))
+    return F.when(altered, literal).otherwise(F.col(field))
 
 
 def _finite(x: Column) -> Column:
@@ -52,19 +66,20 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     Each stage reads the columns the stage before it produced, so the message
     is parsed once and every field is looked up once per message.
     """
-    parsed = messages.select("seq", "value", F.expr("try_parse_json(value)").alias("_v"))
+    parsed = messages.select("seq", "value", F.expr("try_parse_json(concat('[', value, ']'))").alias("_v"))
     looked_up = F.struct(
         F.col("seq"),
         F.col("value"),
-        (F.col("_v").isNotNull() & F.col("value").rlike(r"^\s*\{")).alias("_is_object"),
+        F.expr("schema_of_variant(variant_get(_v, '$[0]')) like 'OBJECT%' and variant_get(_v, '$[1]') is null").alias("_is_object"),
         *[_type_of(f).alias(f"_t_{f}") for f in FIELDS],
         *[_text_of(f).alias(f) for f in FIELDS],
-        F.expr("try_variant_get(_v, '$.amount', 'double')").alias("_amount_number"),
+        F.expr("try_variant_get(_v, '$[0].amount', 'double')").alias("_amount_number"),
     )
     # One row out per message. The generator is a boundary the optimizer does
     # not push filters through, so a later filter on the validity result runs
     # on these columns instead of inlining the parse once per field use.
     fields = parsed.select(F.inline(F.array(looked_up)))
+    fields = fields.withColumns({f: _as_sent(f) for f in FIELDS if f != "amount"})
 
     structural = F.lit(False)
     missing = F.lit(False)
@@ -72,8 +87,8 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         t = F.col(f"_t_{f}")
         structural = structural | F.coalesce(t.startswith("OBJECT") | t.startswith("ARRAY"), F.lit(False))
         missing = missing | t.isNull() | (t == F.lit("VOID"))
-    # A text that parses as JSON is an object exactly when it opens with a brace.
-    is_object = F.col("_is_object")
+    # The message is parsed as a list's only element, so nothing may follow the object.
+    is_object = F.coalesce("_is_object", F.lit(False))
     amount_text = F.col("amount")
     amount_from_text = F.when(
         amount_text.rlike(AMOUNT_TEXT_PATTERN), F.regexp_replace(amount_text, r"\s", "").try_cast("double")

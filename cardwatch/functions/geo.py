@@ -21,7 +21,8 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius_
     dlat = p2 - p1
     dlon = F.radians(lon2) - F.radians(lon1)
     h = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
-    return F.lit(2.0 * radius_km) * F.asin(F.least(F.lit(1.0), F.sqrt(h)))
+    # Not least(), which skips nulls: an unknown place has no distance.
+    return F.lit(2.0 * radius_km) * F.asin(F.sqrt(F.when(h > 1, F.lit(1.0)).otherwise(h)))
 
 
 def haversine_km_py(lat1: float, lon1: float, lat2: float, lon2: float, radius_km: float) -> float:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # Shape of a strict day-first time: dd-MM-yyyy HH:mm:ss with hours 00-23 and
 # minutes and seconds 00-59. Whether the day exists is checked separately.
-DAY_FIRST_PATTERN = r"^[0-9]{2}-[0-9]{2}-[0-9]{4} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+DAY_FIRST_PATTERN = r"^[0-9]{2}-[0-9]{2}-[0-9]{4} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def _part(text: Column, start: int, length: int) -> Column:

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.config import DEFAULT_RULES, FRAUD, PROFILE_COLUMNS, Rules
-from cardwatch.functions.timeparse import parse_day_first
+from cardwatch.functions.geo import attach_location, haversine_km
+from cardwatch.functions.timeparse import epoch_seconds, parse_day_first
 
 
 def non_fraud(ledger: DataFrame) -> DataFrame:
@@ -182,3 +183,22 @@ def profile_coverage(history: DataFrame, members: DataFrame, scores: DataFrame,
         F.coalesce("has_score", F.lit(False)).alias("has_score"),
         F.coalesce("profile_rows", F.lit(0)).cast("long").alias("profile_rows"),
     )
+
+
+def velocity_profile(ledger: DataFrame, places: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each card's typical gap between accepted ledger rows, and its pace where the place changed.
+
+    Accepted rows are non-fraud rows with a valid time, ordered by time and then
+    amount. A gap of more than 0 km is a move; its pace is seconds per km. Cards
+    with fewer than two accepted rows have no gap and are absent.
+    """
+    accepted = attach_location(non_fraud(ledger).withColumn("at", epoch_seconds(parse_day_first("transaction_dt"))), places, "postcode", "lat", "lon")
+    order = Window.partitionBy("card_id").orderBy("at", F.col("amount").asc_nulls_first())
+    following = [F.lead(c).over(order).alias(f"next_{c}") for c in ("at", "lat", "lon")]
+    gaps = accepted.where("at is not null").select("card_id", "at", "lat", "lon", *following).where("next_at is not null")
+    km = haversine_km(F.col("lat"), F.col("lon"), F.col("next_lat"), F.col("next_lon"), rules.earth_radius_km)
+    paced = gaps.withColumn("seconds", F.col("next_at") - F.col("at")).withColumn("km", km).withColumn(
+        "pace", F.when(F.col("km") > 0, F.col("seconds") / F.col("km")))
+    return paced.groupBy("card_id").agg(
+        F.count("*").alias("gaps"), F.median("seconds").alias("typical_gap_s"), F.count("pace").alias("moves"),
+        F.median("pace").alias("typical_s_per_km"), F.min("pace").alias("lowest_s_per_km"))

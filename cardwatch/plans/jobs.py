@@ -195,10 +195,14 @@ def enrich_incoming(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    valid = valid_messages(classify_messages(inputs(spark, data_dir).messages))
+    return RU.enrich_incoming(valid, _lookup(spark, data_dir))
+
+
 def _fixed_rules(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    t = inputs(spark, data_dir)
-    enriched = RU.enrich_incoming(valid_messages(classify_messages(t.messages)), _lookup(spark, data_dir))
-    return RU.with_rules(RU.with_distance(enriched, locations(t.geo), rules), rules)
+    places = locations(inputs(spark, data_dir).geo)
+    return RU.with_rules(RU.with_distance(_enriched(spark, data_dir), places, rules), rules)
 
 
 def postcode_distance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,11 +210,11 @@ def postcode_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_limit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fixed_rules(spark, data_dir).select("seq", "amount", "card_limit", "limit_ok")
+    return _enriched(spark, data_dir).select("seq", "amount", "card_limit", RU.limit_ok(F.col("amount"), F.col("card_limit")).alias("limit_ok"))
 
 
 def rule_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fixed_rules(spark, data_dir).select("seq", "score", "score_ok")
+    return _enriched(spark, data_dir).select("seq", "score", RU.score_ok(F.col("score")).alias("score_ok"))
 
 
 def rule_speed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,6 +225,12 @@ def fixed_profile_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return RU.fixed_profile_verdicts(_fixed_rules(spark, data_dir))
 
 
+def card_velocity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical gap and pace between each card's accepted history rows, to tune the travel allowance."""
+    t = inputs(spark, data_dir)
+    return P.velocity_profile(L.ledger_backfill(t.history), locations(t.geo))
+
+
 def compact_ledger_log(spark: SparkSession, log_path: str, table_path: str) -> DataFrame:
     """Compact an append-only ledger log into one current row per key, in a new table version.
 

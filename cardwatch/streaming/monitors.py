@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cardwatch.functions.decode import classify_messages, valid_messages
+
 # monotonically_increasing_id keeps the task's partition in the upper 31 bits
 # and the record's position within the task in the lower 33.
 _ROW_BITS = 33
@@ -32,15 +34,26 @@ def preview_writer(out_dir: str, n: int = 10):
 
 
 def numbering_writer(out_dir: str):
-    """foreachBatch writer numbering each processed record within its task."""
+    """foreachBatch writer numbering each processed record, that is each valid message, within its task."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        numbered = number_in_task(batch.select("seq")).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        numbered = number_in_task(valid_messages(classify_messages(batch)).select("seq")).withColumn("batch_id", F.lit(batch_id).cast("long"))
         numbered.write.mode("append").parquet(f"{out_dir}/numbers/b={batch_id:09d}")
 
     return write
 
 
+def counting_writer(out_dir: str):
+    """foreachBatch writer counting each micro-batch's valid messages, of known and unknown cards."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counted = classify_messages(batch).agg(F.count(F.when(F.col("reject_reason").isNull(), 1)).alias("n"), F.count("*").alias("read"))
+        counted.select(F.lit(batch_id).cast("long").alias("batch_id"), "n", "read").write.mode("append").parquet(
+            f"{out_dir}/batch_counts/b={batch_id:09d}")
+
+    return write
+
+
 def start_monitor(source: DataFrame, writer, checkpoint: str, available_now: bool = False,
                   trigger_seconds: float = 1.0) -> StreamingQuery:
     w = source.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)

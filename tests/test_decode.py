@@ -42,9 +42,22 @@ CASES = [
     (msg(transaction_dt="31-02-2024 10:00:00"), "bad_date"),
     (msg(transaction_dt="02-01-2024 10:00:00 PM"), "bad_date"),
     (msg(card_id="x", amount="y", transaction_dt="z"), "bad_card"),
+    (msg() + " trailing", "bad_json"),
+    (msg() + msg(), "bad_json"),
+    (msg() + ", " + msg(), "bad_json"),
+    (msg(card_id=101.0), "bad_card"),
+    (msg(card_id="101\n"), "bad_card"),
+    (msg(transaction_dt="02-01-2024 10:00:00\n"), "bad_date"),
+    (msg().replace('"pos_id": 7', '"note": "\\"pos_id\\": 9.90", "pos_id": 12.50'), None),
+    (msg().replace('"pos_id": 7', '"pos_id": -0'), None),
+    (msg().replace('"pos_id": 7', '"pos_id": ' + "1234567890" * 4 + "12345"), None),
 ]
 
 
+# Number texts as sent, where json.loads forgets them.
+POS_IDS = {len(CASES) - 3: "12.50", len(CASES) - 2: "-0"}
+
+
 def test_reasons_match_plain_decoder(spark):
     df = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(CASES)], "seq long, value string")
     got = {r.seq: r for r in classify_messages(df).collect()}
@@ -55,7 +68,7 @@ def test_reasons_match_plain_decoder(spark):
             fields = decode(value)[1]
             assert got[i].card_id == fields["card_id"]
             assert got[i].amount == fields["amount"]
-            assert got[i].pos_id == fields["pos_id"]
+            assert got[i].pos_id == POS_IDS.get(i, fields["pos_id"])
             assert got[i].postcode == fields["postcode"]
 
 

@@ -1,5 +1,7 @@
 """Physical-plan properties the jobs rely on at scale."""
 
+from pyspark.sql import functions as F
+
 from cardwatch.functions.decode import classify_messages, valid_messages
 from cardwatch.functions.geo import locations
 from cardwatch.operators import ledger as L
@@ -57,5 +59,10 @@ def test_rewriting_a_micro_batch_changes_nothing(spark, data_root):
              for name in ("scored", "quarantine", "batch_counts")}
     assert first == again
     assert ST.read_output(spark, f"{folder}/out", "batch_counts").first().n == 1
+    # A restart may judge the batch anew; every output then follows the last attempt.
+    write(batch.withColumn("status", F.regexp_replace("status", "GENUINE", "FRAUD")), 0)
+    assert [r.status for r in ST.scored_output(spark, f"{folder}/out").collect()] == ["FRAUD"]
+    assert [r.status for r in ST.ledger_log(spark, f"{folder}/out").collect()] == ["FRAUD"]
+    assert ST.stream_anchors(spark, f"{folder}/out").count() == 0
     log = ST.ledger_log(spark, f"{folder}/out")
     assert L.compact_ledger(log).count() == 1
