@@ -89,22 +89,33 @@ class ByteBpe:
         later byte can change the tokens before it, and they leave.
         """
         last: dict[int, bytes | None] = {0: None}
-        ids, stays, lookahead = self.ids, self.stays, self.lookahead
-        stable, check = 0, 2 * lookahead
-        for end in range(1, len(word) + 1):
-            for start in range(stable if end - stable < lookahead else end - lookahead, end):
-                token = word[start:end]
-                if token in ids and ((before := last[start]) is None or stays[before, token]):
-                    last[end] = token
-                    break
-            if end == check:
-                meet = self._meeting_point(last, range(end - lookahead + 1, end + 1))
-                yield from self._tokens(last, stable, meet)
-                last = {e: t for e, t in last.items() if e >= meet}
-                stable = meet
-                check = end + max(lookahead, end - stable)
+        stable, at = 0, 2 * self.lookahead
+        while at < len(word):
+            ends = range(at - self.lookahead + 1, at + 1)
+            for end in ends:
+                self._last_token(word, end, stable, last)
+            meet = self._meeting_point(last, ends)
+            yield from self._tokens(last, stable, meet)
+            last = {e: t for e, t in last.items() if e >= meet}
+            stable = meet
+            at += self.lookahead
+        self._last_token(word, len(word), stable, last)
         yield from self._tokens(last, stable, len(word))
 
+    def _last_token(self, word: bytes, end: int, stable: int, last: dict[int, bytes | None]) -> bytes | None:
+        """The token that ends at ``end``; looks up, and notes in ``last``, only the earlier ends that it needs."""
+        if end in last:
+            return last[end]
+        ids, stays = self.ids, self.stays
+        for start in range(max(stable, end - self.lookahead), end):
+            token = word[start:end]
+            if token in ids:
+                before = last[start] if start in last else self._last_token(word, start, stable, last)
+                if before is None or stays[before, token]:
+                    last[end] = token
+                    return token
+        raise ValueError("the vocabulary lacks a single byte")
+
     @staticmethod
     def _meeting_point(last: dict[int, bytes], ends: range) -> int:
         """The latest end through which all of ``ends`` lead back."""
