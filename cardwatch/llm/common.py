@@ -19,7 +19,7 @@ from cardwatch.sources.tables import publish_and_read
 # batch are never held as Python objects together.
 SLICE_ROWS = 512
 # Results that a Memory holds before it starts anew.
-REMEMBERED = 800_000
+REMEMBERED = 700_000
 
 
 def pack_ids(ids: list[int]) -> bytes:

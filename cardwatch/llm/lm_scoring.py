@@ -17,7 +17,7 @@ from cardwatch.llm.common import share_file, slices, stored
 from cardwatch.llm.subwords import word_ids
 
 # Classes of subword ids; the most frequent ids have a class of their own.
-CLASSES, OWN_CLASS = 128, 100
+CLASSES, OWN_CLASS = 96, 72
 # Words counted together in a task before their counts are handed on.
 COUNTED_AT_ONCE = 400_000
 
