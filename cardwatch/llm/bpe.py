@@ -13,7 +13,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.common import Memory, pack_ids, share_file, slices
+from cardwatch.llm.common import Memory, map_arrow, pack_ids, share_file, slices
 
 # How byte-level tokenizers cut a text into words before merging.
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"""
@@ -174,7 +174,7 @@ def _map_column(rows: DataFrame, tokenizer_path: str, source: str, target: str,
                                              names=[*kept, target])
 
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name in kept), f"`{target}` {kind}"])
-    return rows.mapInArrow(run, schema)
+    return rows.transform(map_arrow, run, schema)
 
 
 def encode_texts(documents: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

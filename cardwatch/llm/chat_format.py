@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.common import slices
+from cardwatch.llm.common import map_arrow, slices
 
 Turn = tuple[str, str]  # role, text
 # A template is any function from whole turn lists to text; nothing else is known of it.
@@ -113,7 +113,7 @@ def format_chats(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
 
     id_type = turns.schema[conversation].dataType.simpleString()
     return (whole.select("id", F.transform("turns", lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))).alias("turns"))
-            .mapInArrow(run, f"id {id_type}, formatted string, spans {SPANS}").withColumnRenamed("id", conversation))
+            .transform(map_arrow, run, f"id {id_type}, formatted string, spans {SPANS}").withColumnRenamed("id", conversation))
 
 
 def training_digests(chats: DataFrame, conversation: str = "conv_id", trained_role: str = "assistant") -> DataFrame:
@@ -137,6 +137,5 @@ def training_digests(chats: DataFrame, conversation: str = "conv_id", trained_ro
 
     names = ["n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
     id_type = chats.schema[conversation].dataType.simpleString()
-    return chats.select(F.col(conversation).alias("id"), "formatted", "spans").mapInArrow(
-        run, f"id {id_type}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    return chats.select(F.col(conversation).alias("id"), "formatted", "spans").transform(map_arrow, run, f"id {id_type}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     ).withColumnRenamed("id", conversation)

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import os
 import struct
+import tempfile
+import zipfile
 from collections.abc import Callable, Iterator
 from itertools import accumulate
+from pathlib import Path
 
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import cardwatch
 from cardwatch.session import run_dir
 from cardwatch.sources.tables import publish_and_read
 
@@ -20,6 +24,8 @@ from cardwatch.sources.tables import publish_and_read
 SLICE_ROWS = 512
 # Results that a Memory holds before it starts anew.
 REMEMBERED = 700_000
+# Applications whose executors have this package's modules.
+_SHIPPED: set[str] = set()
 
 
 def pack_ids(ids: list[int]) -> bytes:
@@ -50,6 +56,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return publish_and_read(df, run_dir(df.sparkSession, name))
 
 
+def map_arrow(rows: DataFrame, run: Callable, schema: str) -> DataFrame:
+    """``rows.mapInArrow`` with this package at hand in the Python workers, wherever they run."""
+    _ship_modules(rows.sparkSession.sparkContext)
+    return rows.mapInArrow(run, schema)
+
+
+def _ship_modules(context: SparkContext) -> None:
+    """Send the package's modules to the executors, once per application; not if it came by ``--py-files`` itself."""
+    folder = Path(cardwatch.__file__).parent
+    if context.applicationId in _SHIPPED or not folder.is_dir():
+        return
+    archive = Path(tempfile.mkdtemp(prefix="cardwatch-modules-"), "cardwatch_modules.zip")
+    with zipfile.ZipFile(archive, "w") as out:
+        for module in sorted(folder.rglob("*.py")):
+            out.write(module, module.relative_to(folder.parent))
+    context.addPyFile(str(archive))
+    _SHIPPED.add(context.applicationId)
+
+
 def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
     """The same rows in record batches of at most ``rows`` rows."""
     for batch in batches:

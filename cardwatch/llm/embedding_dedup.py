@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.common import stored
+from cardwatch.llm.common import map_arrow, stored
 from cardwatch.llm.links import connected_components, link_members
 
 
@@ -76,8 +76,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str, vector_column: st
     label_type = vectors.schema[label_column].dataType.simpleString()
     vector_type = vectors.schema[vector_column].dataType.simpleString()
     classes = stored(
-        distinct.withColumn("size", F.size("vector")).select("id", "label", "copies", "vector", "size").mapInArrow(
-            sign_hashes, f"id long, label {label_type}, copies long, vector {vector_type}, size int, hashes array<int>"),
+        distinct.withColumn("size", F.size("vector")).select("id", "label", "copies", "vector", "size").transform(map_arrow, sign_hashes, f"id long, label {label_type}, copies long, vector {vector_type}, size int, hashes array<int>"),
         "vector-classes")
 
     members = classes.select("id", "label", "size", F.posexplode("hashes").alias("at", "hash")).select(

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.common import Memory, slices, stored
+from cardwatch.llm.common import Memory, map_arrow, slices, stored
 
 WORD = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
@@ -76,8 +76,7 @@ def learn_languages(documents: DataFrame, text_column: str = "text", lang_column
                 [pa.array([k[0] for k in found], pa.string()), pa.array([k[1] for k in found], pa.string()),
                  pa.array(found.values(), pa.int64())], names=["lang", "word", "n"])
 
-    words = labelled.where(draw < limit).select("lang", "text").mapInArrow(
-        count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    words = labelled.where(draw < limit).select("lang", "text").transform(map_arrow, count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
     padded = F.concat(F.lit("^"), "word", F.lit("$"))
     pieces = [F.when(F.length(padded) >= n, F.transform(
         F.sequence(F.lit(1), F.length(padded) - n + 1), lambda i, n=n: F.struct(F.lit(n).alias("size"), F.substring(padded, i, F.lit(n)).alias("key"))))
@@ -135,4 +134,4 @@ def identify_language(documents: DataFrame, model: LanguageModel, id_column: str
 
     id_type = documents.schema[id_column].dataType.simpleString()
     return (documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-            .mapInArrow(run, f"id {id_type}, lang_pred string, score double").withColumnRenamed("id", id_column))
+            .transform(map_arrow, run, f"id {id_type}, lang_pred string, score double").withColumnRenamed("id", id_column))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.common import stored
+from cardwatch.llm.common import map_arrow, stored
 
 # A comparison gets two tables of bucket members and returns, for each pair,
 # whether it is linked, and the number that the pair adds to either side's count.
@@ -112,7 +112,7 @@ def link_members(members: DataFrame, compare: Compare, payload: DataFrame | None
     if payload is not None:
         paired = paired.join(payload, "id")
     return (paired.repartition(*GROUP).sortWithinPartitions(*GROUP)
-            .mapInArrow(run, "id long, root long, n long"))
+            .transform(map_arrow, run, "id long, root long, n long"))
 
 
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.attention import EDGE, Attention
-from cardwatch.llm.common import share_file, slices, stored
+from cardwatch.llm.common import map_arrow, share_file, slices, stored
 from cardwatch.llm.subwords import word_ids
 
 # Classes of subword ids; the most frequent ids have a class of their own.
@@ -38,7 +38,7 @@ def count_words(texts: DataFrame) -> DataFrame:
                 counts.clear()
         yield counted()
 
-    return texts.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return texts.select("text").transform(map_arrow, run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def count_subwords(words: DataFrame, tokenizer_path: str) -> dict[int, int]:
@@ -56,7 +56,7 @@ def count_subwords(words: DataFrame, tokenizer_path: str) -> dict[int, int]:
         used = np.nonzero(totals)[0]
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(totals[used].astype(np.int64))], names=["id", "n"])
 
-    rows = words.mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
+    rows = words.transform(map_arrow, run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
     return {r["id"]: r["n"] for r in rows}
 
 
@@ -132,7 +132,7 @@ def score_texts(documents: DataFrame, tokenizer_path: str, training: Column, id_
 
     model = Attention(CLASSES)
     draw = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) / 1_000_000
-    sample = learned.where(draw < sample_texts / max(1, ends)).select("text").mapInArrow(class_texts, "classes binary")
+    sample = learned.where(draw < sample_texts / max(1, ends)).select("text").transform(map_arrow, class_texts, "classes binary")
     x, target, _ = model.windows([bytes(r["classes"]) for r in sample.limit(2 * sample_texts).collect()])
     model.train(x, target)
     shared = spark.sparkContext.broadcast((model, common, ends))
@@ -160,8 +160,7 @@ def score_texts(documents: DataFrame, tokenizer_path: str, training: Column, id_
                 [batch["id"], pa.array(sizes, pa.int64()), pa.array(known, pa.int64()), pa.array(sums, pa.float64()), pa.array(scores), pairs],
                 names=["id", "n_tokens", "n_known", "logs", "score", "rare"])
 
-    scored = stored(texts.select("id", "text").mapInArrow(
-        run, f"id {id_type}, n_tokens long, n_known long, logs double, score double, rare map<binary,bigint>")
+    scored = stored(texts.select("id", "text").transform(map_arrow, run, f"id {id_type}, n_tokens long, n_known long, logs double, score double, rare map<binary,bigint>")
         .withColumn("row", F.monotonically_increasing_id()), "text-scores")
     rare = (scored.select("row", F.explode("rare").alias("word", "times")).join(words, "word").groupBy("row")
             .agg(F.sum("times").alias("rare_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_logs")))

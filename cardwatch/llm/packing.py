@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.common import share_file, slices, stored
+from cardwatch.llm.common import map_arrow, share_file, slices, stored
 from cardwatch.llm.numbering import number_rows
 from cardwatch.llm.subwords import word_ids
 
@@ -39,8 +39,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_i
                                              names=["id", "piece", "start", "length", "ids_crc32"])
 
     id_type = documents.schema[id_column].dataType.simpleString()
-    return documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text")).mapInArrow(
-        run, f"id {id_type}, piece int, start long, length long, ids_crc32 long")
+    return documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text")).transform(map_arrow, run, f"id {id_type}, piece int, start long, length long, ids_crc32 long")
 
 
 @dataclass(frozen=True)
@@ -158,7 +157,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
                 names=[*columns, "sequence_id", "offset"])
 
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema), "sequence_id long, offset long"])
-    return number_rows(pieces, "length", ["id", "piece"], "_number").select(*columns, "_number").mapInArrow(run, schema)
+    return number_rows(pieces, "length", ["id", "piece"], "_number").select(*columns, "_number").transform(map_arrow, run, schema)
 
 
 def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1,

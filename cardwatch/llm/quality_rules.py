@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.common import slices, word_runs
+from cardwatch.llm.common import map_arrow, slices, word_runs
 
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -83,8 +83,7 @@ def rule_ledger(documents: DataFrame, id_column: str = "doc_id", text_column: st
             yield pa.RecordBatch.from_arrays([batch["id"], *(pa.array(x, pa.int64()) for x in zip(*values))], names=["id", *MEASURES])
 
     id_type = documents.schema[id_column].dataType.simpleString()
-    measured = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(
-        run, ", ".join([f"id {id_type}", *(f"{m} long" for m in MEASURES)]))
+    measured = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).transform(map_arrow, run, ", ".join([f"id {id_type}", *(f"{m} long" for m in MEASURES)]))
     bits = [F.when(F.expr(test), 1 << bit).otherwise(0) for bit, test in RULES.values()]
     return measured.withColumn("failed", reduce(Column.bitwiseOR, bits).cast("long")).withColumnRenamed("id", id_column)
 

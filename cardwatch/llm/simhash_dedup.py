@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.common import slices, stored, word_runs
+from cardwatch.llm.common import map_arrow, slices, stored, word_runs
 from cardwatch.llm.links import connected_components, link_members
 
 SEED = 42
@@ -49,7 +49,7 @@ def fingerprints(documents: DataFrame, id_column: str, text_column: str, shingle
                 [batch["id"], pa.array(np.array(bits, np.uint64).view(np.int64))], names=["id", "fingerprint"])
 
     return documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("binary").alias("text")
-                            ).mapInArrow(run, "id long, fingerprint long")
+                            ).transform(map_arrow, run, "id long, fingerprint long")
 
 
 def position_index(classes: DataFrame, max_distance: int) -> DataFrame:
