@@ -17,8 +17,9 @@ no memory per card. The slice boundaries do not change any verdict.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwatch.config import DEFAULT_RULES, Rules
@@ -65,25 +66,20 @@ def _in_slice(rows: DataFrame, lo: int | None, hi: int | None) -> DataFrame:
     return rows.where(cond)
 
 
-def _hot_cuts(rows: DataFrame, chunk_rows: int) -> DataFrame | None:
-    """Seq cut points (card_id, cuts) for each card with more than ``chunk_rows`` rows.
+def hot_cards(rows: DataFrame, chunk_rows: int) -> DataFrame:
+    """Cards with more than ``chunk_rows`` rows: (card_id, first_seq, width).
 
-    ``rows`` needs only card_id and seq, and may hold more rows than are
-    scored (any cut points give exact results). The number of such cards is at
-    most rows / chunk_rows, and so is the total number of cut points, which
-    bounds what is broadcast.
+    A chunk is a stretch of ``width`` seq values, so a row's chunk follows from
+    its seq alone. The width gives chunks of ``chunk_rows`` rows when a card's
+    rows are spread evenly over the log; where they are not, chunks differ in
+    size and some are empty, which changes no verdict. ``rows`` needs only
+    card_id and seq, and may hold more rows than are scored.
     """
-    counts = rows.groupBy("card_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > chunk_rows)
-    top, hot = counts.agg(F.max("n"), F.count(F.lit(1))).first()
-    if not hot:
-        return None
-    k = -(-top // chunk_rows)
-    probs = [i / k for i in range(1, k)]
-    hot_rows = rows.join(F.broadcast(counts.select("card_id")), on="card_id", how="left_semi")
-    # Cut points are seq values of the card's own rows; distinct, they number
-    # the chunks 0, 1, 2, ... without gaps and no chunk is empty.
-    cuts = F.array_distinct(F.percentile_approx("seq", probs, 10000))
-    return hot_rows.groupBy("card_id").agg(cuts.alias("cuts"))
+    sizes = rows.groupBy("card_id").agg(
+        F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.count(F.lit(1)).alias("n"))
+    chunks = f"((n + {chunk_rows - 1}) div {chunk_rows})"
+    return sizes.where(F.col("n") > chunk_rows).selectExpr(
+        "card_id", "first_seq", f"(last_seq - first_seq) div {chunks} + 1 as width")
 
 
 def _same(a: str, b: str):
@@ -107,19 +103,20 @@ def fold_with_hot_chunks(rows: DataFrame, places: DataFrame, folder: str, rules:
     find hot cards and cut points from, such as the stored decoded messages.
     """
     spark = rows.sparkSession
-    cuts = _hot_cuts(keys if keys is not None else rows, chunk_rows)
-    if cuts is None:
+    hot = publish_and_read(hot_cards(keys if keys is not None else rows, chunk_rows), f"{folder}/hot_cards")
+    if hot.isEmpty():
         return S.finish_scored(S.score_in_order(S.fold_input(rows, places), rules))
 
-    position = F.coalesce(F.size(F.filter(F.col("cuts"), lambda c: c <= F.col("seq"))), F.lit(0))
-    chunked = rows.join(F.broadcast(cuts), on="card_id", how="left").withColumn("chunk", position.cast("int")).drop("cuts")
+    position = F.coalesce(F.expr("(seq - first_seq) div width"), F.lit(0)).cast("int")
+    chunked = rows.join(hot, on="card_id", how="left").withColumn("chunk", position).drop("first_seq", "width")
     chunked = publish_and_read(chunked, f"{folder}/chunked")
-    hot = chunked.where(F.col("chunk") > 0).select("card_id").distinct()
-    hot_rows = chunked.join(F.broadcast(hot), on="card_id", how="left_semi")
+    hot_rows = chunked.join(hot, on="card_id", how="left_semi")
     chunks = hot_rows.groupBy("card_id", "chunk").agg(
         F.max("anchor_postcode").alias("e_pc"), F.max("anchor_dt").alias("e_dt"), F.max("anchor_ts").alias("e_ts")
     )
-    entries = publish_and_read(chunks, f"{folder}/entries/round=000")
+    # Chunks without rows do not exist; each chunk hands its anchor to the next one that does.
+    following = F.lead("chunk").over(Window.partitionBy("card_id").orderBy("chunk"))
+    entries = publish_and_read(chunks.withColumn("next_chunk", following), f"{folder}/entries/round=000")
 
     def scored_of(part: DataFrame) -> DataFrame:
         folded = S.score_in_order(S.fold_input(part, places), rules)
@@ -131,14 +128,14 @@ def fold_with_hot_chunks(rows: DataFrame, places: DataFrame, folder: str, rules:
     while True:
         done = spark.read.parquet(f"{folder}/rounds/round={r}")
         genuine_last = (
-            done.join(F.broadcast(hot), on="card_id", how="left_semi")
+            done.join(hot, on="card_id", how="left_semi")
             .where(F.col("status") == F.lit("GENUINE"))
             .groupBy("card_id", "chunk")
             .agg(F.max_by(F.struct("postcode", "transaction_dt", "txn_ts"), F.col("seq")).alias("g"))
         )
-        exits = todo.join(genuine_last, on=["card_id", "chunk"], how="left").select(
+        exits = todo.where("next_chunk is not null").join(genuine_last, on=["card_id", "chunk"], how="left").select(
             "card_id",
-            (F.col("chunk") + 1).alias("chunk"),
+            F.col("next_chunk").alias("chunk"),
             F.when(F.col("g").isNotNull(), F.col("g.postcode")).otherwise(F.col("e_pc")).alias("x_pc"),
             F.when(F.col("g").isNotNull(), F.col("g.transaction_dt")).otherwise(F.col("e_dt")).alias("x_dt"),
             F.when(F.col("g").isNotNull(), F.col("g.txn_ts")).otherwise(F.col("e_ts")).alias("x_ts"),
@@ -147,7 +144,7 @@ def fold_with_hot_chunks(rows: DataFrame, places: DataFrame, folder: str, rules:
             ~(_same("e_pc", "x_pc") & _same("e_dt", "x_dt") & _same("e_ts", "x_ts"))
         )
         todo = publish_and_read(
-            moved.select("card_id", "chunk", F.col("x_pc").alias("e_pc"), F.col("x_dt").alias("e_dt"),
+            moved.select("card_id", "chunk", "next_chunk", F.col("x_pc").alias("e_pc"), F.col("x_dt").alias("e_dt"),
                          F.col("x_ts").alias("e_ts")),
             f"{folder}/entries/round={r + 1:03d}",
         )
@@ -156,7 +153,7 @@ def fold_with_hot_chunks(rows: DataFrame, places: DataFrame, folder: str, rules:
         r += 1
         kept = entries.join(todo.select("card_id", "chunk"), on=["card_id", "chunk"], how="left_anti")
         entries = publish_and_read(kept.unionByName(todo), f"{folder}/entries/all={r:03d}")
-        again = chunked.join(F.broadcast(todo), on=["card_id", "chunk"], how="inner").select(
+        again = chunked.join(todo, on=["card_id", "chunk"], how="inner").select(
             *[c for c in chunked.columns if c not in ("anchor_postcode", "anchor_dt", "anchor_ts")],
             F.col("e_pc").alias("anchor_postcode"), F.col("e_dt").alias("anchor_dt"), F.col("e_ts").alias("anchor_ts"),
         )
@@ -201,19 +198,87 @@ def replay_slices(
     return Replay(scored=all_scored, anchors=anchors)
 
 
-@dataclass
 class ReplayJob:
-    """Everything one replay run publishes."""
+    """A replay of the whole message log; each output is computed and published when first asked for.
 
-    folder: str
-    profile: DataFrame
-    decoded: DataFrame
-    scored: DataFrame
-    anchors: DataFrame
-    rejects: DataFrame
-    unknown: DataFrame
-    ledger: DataFrame
-    advanced_profile: DataFrame
+    A report that reads only verdicts therefore never writes the ledger or the
+    quarantine. ``keeps_ledger`` says that the ledger will be asked for: the
+    keyed history is then stored first and the profile is built from it, so
+    history is collapsed once.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, slices: int = 1,
+                 chunk_rows: int = CHUNK_ROWS, keeps_ledger: bool = False):
+        self.spark = spark
+        self.tables = inputs(spark, data_dir)
+        self.rules = rules
+        self.slices = slices
+        self.chunk_rows = chunk_rows
+        self.keeps_ledger = keeps_ledger
+        self.folder = run_dir(spark, "batch_replay")
+
+    @cached_property
+    def keyed_history(self) -> DataFrame:
+        return publish_and_read(L.ledger_backfill(self.tables.history), f"{self.folder}/keyed_history")
+
+    @cached_property
+    def profile(self) -> DataFrame:
+        """Card profiles before the first message."""
+        ledger = self.keyed_history if self.keeps_ledger else L.collapse_history(self.tables.history)
+        return publish_profile(P.profile_refresh(ledger, self.tables.members, self.tables.scores, self.rules), self.folder)
+
+    @cached_property
+    def decoded(self) -> DataFrame:
+        """Every message with its fields or its reject reason, laid out by seq when slices will read ranges of it."""
+        messages = self.tables.messages
+        if self.slices > 1:
+            messages = messages.repartitionByRange("seq")
+        return publish_and_read(classify_messages(messages), f"{self.folder}/decoded")
+
+    @cached_property
+    def valid(self) -> DataFrame:
+        return valid_messages(self.decoded)
+
+    @cached_property
+    def rejects(self) -> DataFrame:
+        """Quarantine of messages that fail validation."""
+        return publish_and_read(rejected_messages(self.decoded), f"{self.folder}/quarantine")
+
+    @cached_property
+    def unknown(self) -> DataFrame:
+        """Valid messages of cards without a usable profile."""
+        return publish_and_read(RU.unknown_cards(self.valid, P.card_lookup(self.profile)), f"{self.folder}/unknown_cards")
+
+    @cached_property
+    def replay(self) -> Replay:
+        places = locations(self.tables.geo)
+        rows = S.scoring_rows(self.valid, P.card_lookup(self.profile), places, self.rules)
+        keys = self.valid.select("card_id", "seq")
+        return replay_slices(rows, places, self.folder, slice_bounds(keys, self.slices), None, self.rules, self.chunk_rows, keys)
+
+    @property
+    def scored(self) -> DataFrame:
+        return self.replay.scored
+
+    @property
+    def anchors(self) -> DataFrame:
+        return self.replay.anchors
+
+    @cached_property
+    def ledger(self) -> DataFrame:
+        """History and scored rows, the first write of a key winning."""
+        return publish_and_read(L.upsert_ledger(self.keyed_history, self.scored), f"{self.folder}/ledger")
+
+    @cached_property
+    def refreshed_profile(self) -> DataFrame:
+        """Card profiles rebuilt from the ledger after scoring."""
+        profile = P.profile_refresh(self.ledger, self.tables.members, self.tables.scores, self.rules)
+        return publish_profile(profile, f"{self.folder}/refreshed")
+
+    @cached_property
+    def advanced_profile(self) -> DataFrame:
+        """The profile with each card's place and time moved to its last accepted message."""
+        return publish_and_read(R.advance_profile(self.profile, self.anchors), f"{self.folder}/advanced_profile")
 
 
 def run_batch_replay(
@@ -223,31 +288,16 @@ def run_batch_replay(
     slices: int = 1,
     chunk_rows: int = CHUNK_ROWS,
 ) -> ReplayJob:
-    """Re-score the whole message log from its start, as the stream would.
+    """Re-score the whole message log from its start, as the stream would, and publish every output.
 
-    Publishes the profile, the quarantine of rejected messages, the unknown-card
+    These are the profile, the quarantine of rejected messages, the unknown-card
     side output, the scored rows, the ledger with first-written scored rows and
     the profile advanced to each card's last accepted transaction.
     """
-    t = inputs(spark, data_dir)
-    folder = run_dir(spark, "batch_replay")
-    profile = publish_profile(P.profile_refresh(L.collapse_history(t.history), t.members, t.scores, rules), folder)
-    lookup = P.card_lookup(profile)
-
-    classified = classify_messages(t.messages)
-    decoded = publish_and_read(classified, f"{folder}/decoded")
-    rejects = publish_and_read(rejected_messages(decoded), f"{folder}/quarantine")
-    valid = valid_messages(decoded)
-    unknown = publish_and_read(RU.unknown_cards(valid, lookup), f"{folder}/unknown_cards")
-
-    places = locations(t.geo)
-    rows = S.scoring_rows(valid, lookup, places, rules)
-    keys = valid.select("card_id", "seq")
-    replay = replay_slices(rows, places, folder, slice_bounds(keys, slices), None, rules, chunk_rows, keys)
-
-    ledger = publish_and_read(L.upsert_ledger(L.ledger_backfill(t.history), replay.scored), f"{folder}/ledger")
-    advanced = publish_and_read(R.advance_profile(profile, replay.anchors), f"{folder}/profile")
-    return ReplayJob(folder, profile, decoded, replay.scored, replay.anchors, rejects, unknown, ledger, advanced)
+    job = ReplayJob(spark, data_dir, rules, slices, chunk_rows, keeps_ledger=True)
+    for output in ("profile", "rejects", "unknown", "scored", "ledger", "advanced_profile"):
+        getattr(job, output)
+    return job
 
 
 def batch_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,69 +307,58 @@ def batch_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliced_replay(spark: SparkSession, data_dir: str, slices: int = 4) -> DataFrame:
     """The log replayed in ``slices`` consecutive seq ranges, anchors carried between them."""
-    return run_batch_replay(spark, data_dir, slices=slices).scored
+    return ReplayJob(spark, data_dir, slices=slices).scored
 
 
 def upsert_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after merging the replay's scored rows, first write of a key winning."""
-    return run_batch_replay(spark, data_dir).ledger
+    return ReplayJob(spark, data_dir, keeps_ledger=True).ledger
 
 
 def advance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile with each card's place and time moved to its last accepted message."""
-    return run_batch_replay(spark, data_dir).advanced_profile
+    return ReplayJob(spark, data_dir).advanced_profile
 
 
 def refresh_after_scoring(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Profiles rebuilt from the ledger after scoring, published as a new version."""
-    job = run_batch_replay(spark, data_dir, rules)
-    t = inputs(spark, data_dir)
-    return publish_profile(P.profile_refresh(job.ledger, t.members, t.scores, rules), job.folder)
+    return ReplayJob(spark, data_dir, rules, keeps_ledger=True).refreshed_profile
 
 
 def profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cards whose limit or anchor changed between the profile before scoring and after the refresh."""
-    job = run_batch_replay(spark, data_dir)
-    t = inputs(spark, data_dir)
-    after = P.profile_refresh(job.ledger, t.members, t.scores)
-    return R.profile_changes(job.profile, after)
-
-
-def _scored_and_fixed(spark: SparkSession, data_dir: str) -> tuple[ReplayJob, DataFrame]:
-    job = run_batch_replay(spark, data_dir)
-    t = inputs(spark, data_dir)
-    valid = valid_messages(job.decoded)
-    enriched = RU.enrich_incoming(valid, P.card_lookup(job.profile))
-    fixed = RU.fixed_profile_verdicts(RU.with_rules(RU.with_distance(enriched, locations(t.geo))))
-    return job, fixed
+    job = ReplayJob(spark, data_dir, keeps_ledger=True)
+    return R.profile_changes(job.profile, job.refreshed_profile)
 
 
 def anchor_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages whose sequential verdict differs from the fixed-profile verdict."""
-    job, fixed = _scored_and_fixed(spark, data_dir)
+    job = ReplayJob(spark, data_dir)
+    enriched = RU.enrich_incoming(job.valid, P.card_lookup(job.profile))
+    fixed = RU.fixed_profile_verdicts(RU.with_rules(RU.with_distance(enriched, locations(job.tables.geo))))
     return R.anchor_effect(job.scored, fixed)
 
 
 def daily_verdict_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    job = run_batch_replay(spark, data_dir)
+    job = ReplayJob(spark, data_dir)
     return R.daily_verdict_counts(job.scored, job.unknown)
 
 
 def rule_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.rule_failure_counts(run_batch_replay(spark, data_dir).scored)
+    return R.rule_failure_counts(ReplayJob(spark, data_dir).scored)
 
 
 def card_verdict_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    job = run_batch_replay(spark, data_dir)
+    job = ReplayJob(spark, data_dir)
     return R.card_verdict_summary(job.scored, job.profile)
 
 
 def late_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.late_duplicate_report(run_batch_replay(spark, data_dir).scored)
+    return R.late_duplicate_report(ReplayJob(spark, data_dir).scored)
 
 
 def verdict_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    job = run_batch_replay(spark, data_dir)
+    job = ReplayJob(spark, data_dir)
     return R.verdict_feed(job.scored, job.unknown)
 
 
@@ -354,5 +393,5 @@ def refresh_and_resume(spark: SparkSession, data_dir: str, cut_seq: int | None =
 
 def member_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per member, the replay's verdicts and accepted spend across all cards the member holds."""
-    job = run_batch_replay(spark, data_dir)
-    return R.member_exposure(job.scored, inputs(spark, data_dir).members)
+    job = ReplayJob(spark, data_dir)
+    return R.member_exposure(job.scored, job.tables.members)
