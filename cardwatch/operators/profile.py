@@ -13,7 +13,7 @@ the ledger does not ship all its rows to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.config import DEFAULT_RULES, FRAUD, PROFILE_COLUMNS, Rules
@@ -94,10 +94,10 @@ def latest_transactions(ledger: DataFrame) -> DataFrame:
     )
 
 
-def truncated_limit(ucl_col: str = "ucl"):
+def truncated_limit(ucl: Column | str = "ucl") -> Column:
     """The stored limit: ucl rounded to 6 places (so float noise cannot push a
     whole-number limit down by one), then truncated toward zero."""
-    return F.round(F.col(ucl_col), 6).cast("long")
+    return F.round(ucl, 6).cast("long")
 
 
 def build_profile(members: DataFrame, card_stats: DataFrame, scores: DataFrame) -> DataFrame:

@@ -245,19 +245,19 @@ def compact_ledger_log(spark: SparkSession, log_path: str, table_path: str) -> D
 # one job returns, written independently of the Spark plans, so that tests
 # can compare the two on the same tables.
 
-_STRICT_TS = (
+DUCKDB_STRICT_TIME = (
     "CASE WHEN regexp_full_match({c}, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]') "
     "THEN try_strptime({c}, '%d-%m-%Y %H:%M:%S') END"
 )
 
-_LEDGER_CTES = f"""
+DUCKDB_LEDGER = f"""
 ledger AS (
   SELECT card_id, member_id, amount, postcode, pos_id, transaction_dt, status FROM (
     SELECT *, row_number() OVER (PARTITION BY card_id, amount, transaction_dt
       ORDER BY status DESC NULLS LAST, member_id DESC NULLS LAST, postcode DESC NULLS LAST, pos_id DESC NULLS LAST) AS rn
     FROM txn_history) WHERE rn = 1),
 kept AS (
-  SELECT *, {_STRICT_TS.format(c='transaction_dt')} AS ts FROM ledger WHERE status IS NOT NULL AND status <> 'FRAUD'),
+  SELECT *, {DUCKDB_STRICT_TIME.format(c='transaction_dt')} AS ts FROM ledger WHERE status IS NOT NULL AND status <> 'FRAUD'),
 ranked AS (
   SELECT *, rank() OVER (PARTITION BY card_id ORDER BY ts DESC NULLS LAST) AS r FROM kept),
 limits AS (
@@ -274,27 +274,27 @@ profile AS (
   FROM card_members m JOIN latest l ON m.card_id = l.card_id JOIN limits u ON u.card_id = m.card_id
   JOIN member_scores s ON s.member_id = m.member_id)"""
 
-CARD_LIMITS_SQL = f"WITH {_LEDGER_CTES} SELECT card_id, average, stddev, ucl FROM limits"
+CARD_LIMITS_SQL = f"WITH {DUCKDB_LEDGER} SELECT card_id, average, stddev, ucl FROM limits"
 
-LATEST_TRANSACTIONS_SQL = f"WITH {_LEDGER_CTES} SELECT card_id, transaction_dt, postcode, amount FROM latest"
+LATEST_TRANSACTIONS_SQL = f"WITH {DUCKDB_LEDGER} SELECT card_id, transaction_dt, postcode, amount FROM latest"
 
 RECENT_TRANSACTIONS_SQL = (
-    f"WITH {_LEDGER_CTES} SELECT card_id, amount, transaction_dt, CAST(r AS INTEGER) AS txn_rank FROM ranked WHERE r <= 10"
+    f"WITH {DUCKDB_LEDGER} SELECT card_id, amount, transaction_dt, CAST(r AS INTEGER) AS txn_rank FROM ranked WHERE r <= 10"
 )
 
-PROFILE_REFRESH_SQL = f"WITH {_LEDGER_CTES} SELECT * FROM profile"
+PROFILE_REFRESH_SQL = f"WITH {DUCKDB_LEDGER} SELECT * FROM profile"
 
-PROFILE_TEXT_EXPORT_SQL = f"""WITH {_LEDGER_CTES}
+PROFILE_TEXT_EXPORT_SQL = f"""WITH {DUCKDB_LEDGER}
 SELECT concat_ws(chr(1), {", ".join(f"coalesce(CAST({c} AS VARCHAR), '\\N')" for c in
     ["card_id", "member_id", "joining_date", "purchase_date", "country", "city", "amount", "postcode",
      "transaction_date", "card_limit", "score"])}) AS line FROM profile"""
 
-PROFILE_DUPLICATE_CARDS_SQL = f"""WITH {_LEDGER_CTES}
+PROFILE_DUPLICATE_CARDS_SQL = f"""WITH {DUCKDB_LEDGER}
 SELECT card_id, count(*) AS profile_rows, count(DISTINCT member_id) AS distinct_members,
   count(DISTINCT score) AS distinct_scores
 FROM profile GROUP BY card_id HAVING count(*) > 1"""
 
-PROFILE_COVERAGE_SQL = f"""WITH {_LEDGER_CTES},
+PROFILE_COVERAGE_SQL = f"""WITH {DUCKDB_LEDGER},
 cards AS (SELECT card_id FROM card_members UNION SELECT card_id FROM txn_history)
 SELECT c.card_id,
   EXISTS (SELECT 1 FROM card_members m WHERE m.card_id = c.card_id) AS in_members,
@@ -306,11 +306,11 @@ SELECT c.card_id,
 FROM cards c"""
 
 PARSE_TXN_TIME_SQL = f"""SELECT transaction_dt, ts AS txn_ts, CAST(epoch(ts) AS BIGINT) AS epoch_s FROM (
-  SELECT transaction_dt, {_STRICT_TS.format(c='transaction_dt')} AS ts
+  SELECT transaction_dt, {DUCKDB_STRICT_TIME.format(c='transaction_dt')} AS ts
   FROM (SELECT DISTINCT transaction_dt FROM txn_history WHERE transaction_dt IS NOT NULL))"""
 
 HISTORY_QUALITY_SQL = f"""WITH h AS (
-  SELECT t.*, {_STRICT_TS.format(c='t.transaction_dt')} AS ts,
+  SELECT t.*, {DUCKDB_STRICT_TIME.format(c='t.transaction_dt')} AS ts,
     EXISTS (SELECT 1 FROM card_members m WHERE m.card_id = t.card_id) AS issued,
     EXISTS (SELECT 1 FROM postcode_geo g WHERE g.postcode = t.postcode) AS placed
   FROM txn_history t)

@@ -3,7 +3,7 @@ import math
 import duckdb
 import pytest
 
-from cardwatch.plans import jobs
+from cardwatch.plans import backtest, jobs
 
 TABLES = ["txn_history", "txn_messages", "card_members", "member_scores", "postcode_geo"]
 
@@ -20,6 +20,8 @@ CASES = [
     ("message_decode", jobs.MESSAGE_DECODE_SQL, jobs.message_decode),
     ("message_rejects", jobs.MESSAGE_REJECTS_SQL, jobs.message_rejects),
     ("reject_reason_counts", jobs.REJECT_REASON_COUNTS_SQL, jobs.reject_reason_counts),
+    ("history_backtest", backtest.HISTORY_BACKTEST_SQL, backtest.history_backtest),
+    ("rule_tuning", backtest.RULE_TUNING_SQL, backtest.rule_tuning),
 ]
 
 
