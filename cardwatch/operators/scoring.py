@@ -10,12 +10,14 @@ rules) is computed by Spark before the fold, and the time and location of
 every row are handed to it as plain numbers.
 
 A card is one chunk unless it is split so that its chunks can be folded in
-parallel (see :mod:`cardwatch.plans.replay`). The same fold, applied to one
-card's rows at a time, serves the streaming query.
+parallel (see :mod:`cardwatch.plans.replay`). The same recurrence, applied to
+one card's rows at a time, serves the streaming query.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -80,8 +82,6 @@ FOLD_SCHEMA = StructType(
         StructField("is_late", BooleanType()),
         StructField("status", StringType()),
         StructField("reason", StringType()),
-        StructField("lat", DoubleType()),
-        StructField("lon", DoubleType()),
         StructField("chunk", IntegerType()),
     ]
 )
@@ -103,8 +103,6 @@ FOLD_INPUT = [
     "lon",
     "limit_ok",
     "score_ok",
-    "anchor_postcode",
-    "anchor_dt",
     "anchor_epoch",
     "anchor_lat",
     "anchor_lon",
@@ -114,113 +112,78 @@ FOLD_INPUT = [
 ANCHOR_COLUMNS = ["card_id", "anchor_postcode", "anchor_dt", "anchor_ts", "anchor_seq"]
 
 
-def _num(x) -> float:
-    return float("nan") if x is None or pd.isna(x) else float(x)
+@dataclass
+class Steps:
+    """Per message, what the moving anchor decides; unknown numbers are NaN."""
+
+    elapsed: np.ndarray
+    permitted: np.ndarray
+    distance: np.ndarray
+    speed_ok: np.ndarray
+    genuine: np.ndarray
+
 
+def floats(column: pd.Series) -> list[float]:
+    return column.to_numpy(dtype="float64", na_value=np.nan).tolist()
 
-def _fold(pdf: pd.DataFrame, carry: tuple | None, rules: Rules) -> tuple[dict, tuple | None]:
-    """Score rows ordered by (card_id, chunk, seq); return the scored columns and the last (key, anchor).
 
-    The fold key is (card_id, chunk); a card is one chunk unless it is split
-    (see :func:`cardwatch.plans.replay.fold_with_hot_chunks`). A key's first
-    row takes its starting anchor from the row's anchor columns, unless
-    ``carry`` holds that key's anchor from the rows before.
+def follow_anchor(rows: pd.DataFrame, keys: list, passes: list[bool], carry: tuple | None, rules: Rules) -> tuple[Steps, tuple | None]:
+    """Run the recurrence over rows ordered by key and seq; return its steps and the last (key, anchor).
+
+    An anchor is (epoch seconds, lat, lon), NaN where unknown. A key's first row
+    takes it from the row's anchor columns, unless ``carry`` holds that key's
+    anchor from the rows before. ``passes`` says which rows pass the other rules.
     """
-    n = len(pdf)
-    chunk = pdf["chunk"].to_numpy(dtype="int64", na_value=0) if "chunk" in pdf else np.zeros(n, dtype="int64")
-    keys = list(zip(pdf["card_id"].tolist(), chunk.tolist()))
-    t_l = pdf["txn_epoch"].to_numpy(dtype="float64").tolist()
-    lat = pdf["lat"].to_numpy(dtype="float64", na_value=np.nan)
-    lon = pdf["lon"].to_numpy(dtype="float64", na_value=np.nan)
-    lat_l, lon_l = lat.tolist(), lon.tolist()
-    cand = (pdf["limit_ok"].to_numpy(dtype=bool, na_value=False)
-            & pdf["score_ok"].to_numpy(dtype=bool, na_value=False)).tolist()
-    postcode = pdf["postcode"].tolist()
-    dt_text = pdf["transaction_dt"].tolist()
-    s_pc = pdf["anchor_postcode"].tolist()
-    s_dt = pdf["anchor_dt"].tolist()
-    s_t = pdf["anchor_epoch"].to_numpy(dtype="float64", na_value=np.nan).tolist()
-    s_lat = pdf["anchor_lat"].to_numpy(dtype="float64", na_value=np.nan).tolist()
-    s_lon = pdf["anchor_lon"].to_numpy(dtype="float64", na_value=np.nan).tolist()
-
-    per_km = rules.seconds_per_km
-    radius = rules.earth_radius_km
-    elapsed = np.zeros(n, dtype="int64")
-    permitted = np.zeros(n, dtype="int64")
-    has_time = np.zeros(n, dtype=bool)
-    dist = np.full(n, np.nan)
-    speed = np.zeros(n, dtype=bool)
-    genuine = np.zeros(n, dtype=bool)
-    current, anchor = (carry if carry is not None else (None, None))
-    if anchor is not None:
-        a_pc, a_dt, a_t, a_lat, a_lon = anchor
+    times, lat, lon = (floats(rows[c]) for c in ("txn_epoch", "lat", "lon"))
+    starts = list(zip(*(floats(rows[c]) for c in ("anchor_epoch", "anchor_lat", "anchor_lon"))))
+    n = len(rows)
+    steps = Steps(*(np.full(n, np.nan) for _ in range(3)), *(np.zeros(n, dtype=bool) for _ in range(2)))
+    per_km, radius = rules.seconds_per_km, rules.earth_radius_km
+    current, (a_t, a_lat, a_lon) = carry or (None, (np.nan,) * 3)
     for i in range(n):
         if keys[i] != current:
             current = keys[i]
-            a_pc, a_dt, a_t, a_lat, a_lon = s_pc[i], s_dt[i], s_t[i], s_lat[i], s_lon[i]
-        p = None
+            a_t, a_lat, a_lon = starts[i]
+        p = d = None
         if a_t == a_t:
-            e = int(t_l[i] - a_t)
+            e = int(times[i] - a_t)
             p = -(-e // per_km) if e < 0 else e // per_km
-            elapsed[i], permitted[i], has_time[i] = e, p, True
-        d = None
-        if a_lat == a_lat and a_lon == a_lon and lat_l[i] == lat_l[i] and lon_l[i] == lon_l[i]:
-            d = haversine_km_py(a_lat, a_lon, lat_l[i], lon_l[i], radius)
-            dist[i] = d
+            steps.elapsed[i], steps.permitted[i] = e, p
+        if a_lat == a_lat and a_lon == a_lon and lat[i] == lat[i] and lon[i] == lon[i]:
+            d = steps.distance[i] = haversine_km_py(a_lat, a_lon, lat[i], lon[i], radius)
         if d is not None and p is not None and d < p:
-            speed[i] = True
-            if cand[i]:
-                genuine[i] = True
-                a_pc, a_dt, a_t, a_lat, a_lon = postcode[i], dt_text[i], t_l[i], lat_l[i], lon_l[i]
-
-    unknown_time = ~has_time
-    out = {
-        "seq": pdf["seq"].to_numpy(),
-        "card_id": pdf["card_id"].to_numpy(),
-        "member_id": pdf["member_id"].to_numpy(),
-        "amount": pdf["amount"].to_numpy(),
-        "postcode": pdf["postcode"].to_numpy(),
-        "pos_id": pdf["pos_id"].to_numpy(),
-        "transaction_dt": pdf["transaction_dt"].to_numpy(),
-        "txn_epoch": pdf["txn_epoch"].to_numpy(),
-        "card_limit": pdf["card_limit"].array,
-        "score": pdf["score"].array,
-        "elapsed_s": pd.arrays.IntegerArray(elapsed, unknown_time),
-        "permitted_km": pd.arrays.IntegerArray(permitted, unknown_time),
-        "distance_km": dist,
-        "limit_ok": pdf["limit_ok"].array,
-        "score_ok": pdf["score_ok"].array,
-        "speed_ok": speed,
-        "is_late": pd.arrays.BooleanArray(elapsed < 0, unknown_time),
-        "status": np.where(genuine, GENUINE, FRAUD),
-        "reason": np.where(np.isnan(dist), "unknown_postcode", None),
-        "lat": lat,
-        "lon": lon,
-        "chunk": chunk.astype("int32"),
-    }
-    last = (current, (a_pc, a_dt, a_t, a_lat, a_lon)) if n else carry
-    return out, last
-
-
-def fold_card(pdf: pd.DataFrame, anchor: tuple, rules: Rules = DEFAULT_RULES) -> tuple[pd.DataFrame, tuple]:
-    """Score one card's messages in seq order, starting from ``anchor``.
-
-    ``anchor`` is (postcode, dt_text, epoch_s, lat, lon) with NaN for unknown
-    numbers. Returns the scored rows and the anchor after the last message.
-    """
-    if not pdf["seq"].is_monotonic_increasing:
-        pdf = pdf.sort_values("seq", kind="mergesort")
-    key = (pdf["card_id"].iloc[0], int(pdf["chunk"].iloc[0]) if "chunk" in pdf else 0) if len(pdf) else None
-    out, last = _fold(pdf, (key, anchor), rules)
-    return pd.DataFrame(out), last[1]
+            steps.speed_ok[i] = True
+            if passes[i]:
+                steps.genuine[i] = True
+                a_t, a_lat, a_lon = times[i], lat[i], lon[i]
+    return steps, (current, (a_t, a_lat, a_lon)) if n else carry
+
+
+def _fold(rows: pd.DataFrame, carry: tuple | None, rules: Rules) -> tuple[pd.DataFrame, tuple | None]:
+    """Score rows ordered by (card_id, chunk, seq); return them scored and the last (key, anchor)."""
+    keys = list(zip(rows["card_id"].tolist(), rows["chunk"].tolist()))
+    passes = (rows["limit_ok"] & rows["score_ok"]).tolist()
+    steps, last = follow_anchor(rows, keys, passes, carry, rules)
+    unknown_time = np.isnan(steps.elapsed)
+    elapsed, permitted = (np.nan_to_num(x).astype("int64") for x in (steps.elapsed, steps.permitted))
+    scored = rows.assign(
+        elapsed_s=pd.arrays.IntegerArray(elapsed, unknown_time),
+        permitted_km=pd.arrays.IntegerArray(permitted, unknown_time),
+        distance_km=steps.distance,
+        speed_ok=steps.speed_ok,
+        is_late=pd.arrays.BooleanArray(elapsed < 0, unknown_time),
+        status=np.where(steps.genuine, GENUINE, FRAUD),
+        reason=np.where(np.isnan(steps.distance), "unknown_postcode", None),
+    )
+    return scored[FOLD_SCHEMA.names], last
 
 
 def _fold_partitions(rules: Rules):
     def run(batches):
         carry = None
         for pdf in batches:
-            out, carry = _fold(pdf, carry, rules)
-            yield pd.DataFrame(out)
+            scored, carry = _fold(pdf, carry, rules)
+            yield scored
 
     return run
 

@@ -116,4 +116,13 @@ def test_fixed_profile_rules_do_not_move_anchor(spark):
     fixed = {r.seq: r for r in RU.fixed_profile_verdicts(RU.with_rules(RU.with_distance(enriched, places))).collect()}
     assert fixed[5].status == "GENUINE" and fixed[2].status == "GENUINE"
     assert fixed[6].limit_ok is False and fixed[10].status == fixed[1].status
-    assert RU.unknown_cards(valid_messages(classify_messages(msgs)), lookup_df(spark, cards)).count() == 0
+
+
+def test_cards_without_a_score_are_unknown(spark):
+    cards = {"101": dict(limit=300, score=500, postcode="10000", dt="02-01-2024 09:00:00"),
+             "102": dict(limit=300, score=None, postcode="10000", dt="02-01-2024 09:00:00")}
+    messages = [(n, value(card, 5, "10001", "03-01-2024 09:00:00")) for n, card in enumerate((101, 102, 999, 102))]
+    valid = valid_messages(classify_messages(spark.createDataFrame(messages, "seq long, value string")))
+    unknown = RU.unknown_cards(valid, lookup_df(spark, cards)).collect()
+    assert sorted((r.seq, r.card_id, r.status, r.reason) for r in unknown) == [
+        (1, "102", "FRAUD", "unknown_card"), (2, "999", "FRAUD", "unknown_card"), (3, "102", "FRAUD", "unknown_card")]

@@ -2,12 +2,14 @@
 
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardwatch.functions.geo import locations
 from cardwatch.operators import profile as P
-from cardwatch.plans.jobs import build_profile, publish_profile
-from cardwatch.plans.replay import run_batch_replay
+from cardwatch.plans.jobs import build_profile, inputs, publish_profile
+from cardwatch.plans.live import score_with_refreshes
+from cardwatch.plans.replay import refresh_and_resume, run_batch_replay
 from cardwatch.session import run_dir
 from cardwatch.sources.messages import stream_source
 from cardwatch.streaming import monitors
@@ -41,6 +43,7 @@ def test_stream_with_restart_equals_replay(spark, data_root):
     assert streamed.keys() == replayed.keys()
     for seq, (status, elapsed, dist) in replayed.items():
         assert streamed[seq][:2] == (status, elapsed)
+        assert streamed[seq][2] == pytest.approx(dist, abs=1e-9)
     counts = ST.read_output(spark, f"{folder}/out", "batch_counts")
     assert counts.count() == 4
     assert counts.agg(F.sum("n")).first()[0] == job.scored.count() + job.unknown.count()
@@ -49,6 +52,25 @@ def test_stream_with_restart_equals_replay(spark, data_root):
     assert anchors == {r.card_id: r.anchor_seq for r in job.anchors.collect()}
 
 
+def test_resumed_with_refreshed_profile_equals_replay(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    messages = spark.read.parquet(f"{d}/txn_messages.parquet")
+    lo, hi = messages.agg(F.min("seq"), F.max("seq")).first()
+    cut = (lo + hi) // 2
+    folder = run_dir(spark, "test_resume")
+
+    def arrivals():
+        for bounds in ((lo, cut), (cut, hi + 1)):
+            land(messages, f"{folder}/landing", [bounds])
+            yield stream_source(spark, f"{folder}/landing")
+
+    streamed = {r.seq: r for r in score_with_refreshes(inputs(spark, d), arrivals(), folder).collect()}
+    replayed = {r.seq: r for r in refresh_and_resume(spark, d, cut).collect()}
+    assert streamed.keys() == replayed.keys()
+    for seq, r in replayed.items():
+        assert (streamed[seq].status, streamed[seq].card_limit, streamed[seq].elapsed_s) == (r.status, r.card_limit, r.elapsed_s)
+
+
 def test_numbering_restarts_per_task(spark):
     df = spark.range(0, 100, numPartitions=4).withColumnRenamed("id", "seq")
     rows = monitors.number_in_task(df).collect()
