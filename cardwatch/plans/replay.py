@@ -37,6 +37,7 @@ from cardwatch.sources.tables import publish_and_read
 # Rows of one card above which the card is split into chunks folded in parallel.
 CHUNK_ROWS = 1_000_000
 
+
 @dataclass
 class Replay:
     scored: DataFrame
