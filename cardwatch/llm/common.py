@@ -24,6 +24,8 @@ from cardwatch.sources.tables import publish_and_read
 SLICE_ROWS = 512
 # Results that a Memory holds before it starts anew.
 REMEMBERED = 700_000
+# Distinct keys counted together in a task before their counts are handed on.
+COUNTED_AT_ONCE = 400_000
 # Applications whose executors have this package's modules.
 _SHIPPED: set[str] = set()
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import struct
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -12,9 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.common import Memory, map_arrow, slices, stored
+from cardwatch.llm.common import COUNTED_AT_ONCE, Memory, map_arrow, slices, stored
 
 WORD = re.compile(r"[^\W\d_]+")
+# A row of a model's scores and the weight that it has in a text.
+PART = np.dtype([("row", "<i4"), ("weight", "<f4")])
 UNDETERMINED = "und"
 
 
@@ -23,7 +26,8 @@ class LanguageModel:
     """Log frequencies by language.
 
     ``words`` and ``grams`` map a word or n-gram to its row in ``scores``, one
-    column per language in the order of ``languages``.
+    column per language in the order of ``languages``. The last row is all zeros
+    and stands for words of which not one character is known.
     """
 
     languages: list[str]
@@ -32,17 +36,25 @@ class LanguageModel:
     scores: np.ndarray
     longest: int
 
-    def score_word(self, word: str) -> np.ndarray:
-        """Scores of a known word, or of the longest known n-grams that cover an unseen one."""
+    def rows_of(self, word: str) -> list[int]:
+        """The row of a known word, or those of the longest known n-grams that cover an unseen one."""
         row = self.words.get(word)
         if row is not None:
-            return self.scores[row]
+            return [row]
         padded = f"^{word}$"
         for n in range(min(self.longest, len(padded)), 0, -1):
             rows = [r for i in range(len(padded) - n + 1) if (r := self.grams.get(padded[i:i + n])) is not None]
             if rows:
-                return self.scores[rows].mean(axis=0)
-        return np.zeros(len(self.languages), np.float32)
+                return rows
+        return [-1]
+
+    def parts_of(self, token: str) -> bytes:
+        """PART records of all words in a run of non-space characters; the rows of a word share a weight of 1.
+
+        No word goes over white space, so a text's records are those of its tokens.
+        """
+        found = [self.rows_of(word) for word in WORD.findall(token.lower())]
+        return b"".join(struct.pack("<if", row, 1 / len(rows)) for rows in found for row in rows)
 
 
 def _log_shares(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
@@ -63,7 +75,7 @@ def learn_languages(documents: DataFrame, text_column: str = "text", lang_column
     shares = {r["lang"]: documents_per_language / r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(shares)
     if not languages:
-        return LanguageModel([], {}, {}, np.zeros((0, 0), np.float32), longest)
+        return LanguageModel([], {}, {}, np.zeros((1, 0), np.float32), longest)
     draw = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) / 1_000_000
     limit = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col("lang")]
 
@@ -76,13 +88,29 @@ def learn_languages(documents: DataFrame, text_column: str = "text", lang_column
                 [pa.array([k[0] for k in found], pa.string()), pa.array([k[1] for k in found], pa.string()),
                  pa.array(found.values(), pa.int64())], names=["lang", "word", "n"])
 
-    words = labelled.where(draw < limit).select("lang", "text").transform(map_arrow, count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    padded = F.concat(F.lit("^"), "word", F.lit("$"))
-    pieces = [F.when(F.length(padded) >= n, F.transform(
-        F.sequence(F.lit(1), F.length(padded) - n + 1), lambda i, n=n: F.struct(F.lit(n).alias("size"), F.substring(padded, i, F.lit(n)).alias("key"))))
-        for n in range(1, longest + 1)]
-    whole = F.array(F.struct(F.lit(0).alias("size"), F.col("word").alias("key")))
-    keys = words.select("lang", "n", F.explode(F.flatten(F.array_compact(F.array(whole, *pieces)))).alias("e")).select("lang", "n", "e.*")
+    def count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter[tuple[str, int, str]] = Counter()  # language, length of the n-gram or 0 for a word, text
+
+        def counted() -> pa.RecordBatch:
+            lang, size, key = zip(*found) if found else ((), (), ())
+            return pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), pa.array(size, pa.int32()), pa.array(key, pa.string()),
+                                               pa.array(found.values(), pa.int64())], names=["lang", "size", "key", "n"])
+
+        for batch in slices(batches):
+            for lang, word, n in zip(*(batch[c].to_pylist() for c in ("lang", "word", "n"))):
+                found[lang, 0, word] += n
+                padded = f"^{word}$"
+                for size in range(1, longest + 1):
+                    for start in range(len(padded) - size + 1):
+                        found[lang, size, padded[start:start + size]] += n
+            if len(found) > COUNTED_AT_ONCE:
+                yield counted()
+                found.clear()
+        yield counted()
+
+    words = (labelled.where(draw < limit).select("lang", "text").transform(map_arrow, count_words, "lang string, word string, n long")
+             .groupBy("lang", "word").agg(F.sum("n").alias("n")))
+    keys = words.transform(map_arrow, count_keys, "lang string, size int, key string, n long")
     by_key = keys.groupBy("size", "key").pivot("lang", languages).agg(F.sum("n")).na.fill(0, languages)
     by_key = stored(by_key.select("size", "key", F.array(*(F.col(f"`{x}`") for x in languages)).alias("counts")), "language-counts")
     sums = [F.sum(F.col("counts")[i]) for i in range(len(languages))]
@@ -98,7 +126,8 @@ def learn_languages(documents: DataFrame, text_column: str = "text", lang_column
         start = sum(map(len, scores))
         tables[size > 0].update(zip(top["key"].to_pylist(), range(start, start + len(top))))
         scores.append(_log_shares(counts, totals))
-    return LanguageModel(languages, *tables, np.concatenate(scores), longest)
+    unknown = np.zeros((1, len(languages)), np.float32)
+    return LanguageModel(languages, *tables, np.concatenate([*scores, unknown]), longest)
 
 
 def identify_language(documents: DataFrame, model: LanguageModel, id_column: str = "doc_id",
@@ -115,16 +144,16 @@ def identify_language(documents: DataFrame, model: LanguageModel, id_column: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        known = Memory(model.score_word)
+        known = Memory(model.parts_of)
         for batch in slices(batches):
             langs, scores = [], []
             for text in batch["text"].to_pylist():
-                words = Counter(WORD.findall((text or "").lower()))
-                if not words or not model.languages:
+                parts = np.frombuffer(b"".join(map(known.__getitem__, (text or "").split())), PART)
+                if not len(parts) or not model.languages:
                     langs.append(UNDETERMINED)
                     scores.append(0.0)
                     continue
-                total = np.array(list(words.values()), np.float32) @ np.array([known[w] for w in words])
+                total = parts["weight"] @ model.scores[parts["row"]]
                 odds = np.exp((total - total.max()).astype(float))
                 best = int(odds.argmax())
                 langs.append(model.languages[best])

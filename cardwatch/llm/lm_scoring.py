@@ -13,13 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.attention import EDGE, Attention
-from cardwatch.llm.common import map_arrow, share_file, slices, stored
+from cardwatch.llm.common import COUNTED_AT_ONCE, map_arrow, share_file, slices, stored
 from cardwatch.llm.subwords import word_ids
 
 # Classes of subword ids; the most frequent ids have a class of their own.
 CLASSES, OWN_CLASS = 96, 72
-# Words counted together in a task before their counts are handed on.
-COUNTED_AT_ONCE = 400_000
 
 
 def count_words(texts: DataFrame) -> DataFrame:

@@ -21,6 +21,8 @@ def test_languages_are_learned_and_odd_texts_undetermined(spark):
     rows = [(i, " ".join(rng.choices(words[lang], k=30)), lang, "s") for i, lang in enumerate(["aa", "bb"] * 20)]
     table = spark.createDataFrame(rows + [(90, None, "aa", "s"), (91, "bako", None, "s")], DOCUMENTS)
     model = learn_languages(table)
+    padded = [f"^{word}$" for known in words.values() for word in known]
+    assert set(model.grams) == {p[i:i + n] for p in padded for n in range(1, 6) for i in range(len(p) - n + 1)}
     odd = [(1, "miru tela bako"), (2, "schwelkpflom"), (3, None), (4, "12 !?"), (5, ""), (1, "grütz " * 60_000)]
     found = identify_language(spark.createDataFrame(odd, "doc_id long, text string").withColumn("score", F.lit("x")), model).collect()
     assert Counter((r.doc_id, r.lang_pred) for r in found) == Counter([(1, "aa"), (2, "bb"), (3, "und"), (4, "und"), (5, "und"), (1, "bb")])
