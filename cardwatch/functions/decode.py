@@ -29,6 +29,10 @@ CARD_PATTERN = r"^[+-]?[0-9]+\z"
 # The number after a field's name, past other text and whole strings before it.
 NUMBER_LITERAL = r'^(?:[^"]|"(?:[^"\\]++|\\.)*+")*?"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)'
 
+# The variant parser refuses an object that repeats any name. This one looks at the six fields alone.
+PARSED = ("coalesce(try_parse_json(concat('[', value, ']')), to_variant_object(from_json(concat('[', value, ']'), "
+          f"'array<struct<{', '.join(f'{field}: variant' for field in FIELDS)}>>')))")
+
 REJECT_REASONS = ["bad_json", "missing_field", "bad_card", "bad_amount", "bad_date"]
 
 
@@ -66,7 +70,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     Each stage reads the columns the stage before it produced, so the message
     is parsed once and every field is looked up once per message.
     """
-    parsed = messages.select("seq", "value", F.expr("try_parse_json(concat('[', value, ']'))").alias("_v"))
+    parsed = messages.select("seq", "value", F.expr(PARSED).alias("_v"))
     looked_up = F.struct(
         F.col("seq"),
         F.col("value"),

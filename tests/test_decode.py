@@ -45,6 +45,12 @@ CASES = [
     (msg() + " trailing", "bad_json"),
     (msg() + msg(), "bad_json"),
     (msg() + ", " + msg(), "bad_json"),
+    (msg()[:-1] + ', "note": 1, "note": {"a": 1, "a": 2}}', None),
+    (msg(amount=True)[:-1] + ', "note": 1, "note": 2}', "bad_amount"),
+    (msg(pos_id=...)[:-1] + ', "note": 1, "note": 2}', "missing_field"),
+    (msg(pos_id=[1])[:-1] + ', "note": 1, "note": 2}', "bad_json"),
+    (msg()[:-1] + ', "note": 1, "note": 2', "bad_json"),
+    (msg()[:-1] + ', "note": 1, "note": 2} trailing', "bad_json"),
     (msg(card_id=101.0), "bad_card"),
     (msg(card_id="101\n"), "bad_card"),
     (msg(transaction_dt="02-01-2024 10:00:00\n"), "bad_date"),
