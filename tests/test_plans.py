@@ -44,12 +44,12 @@ def test_rewriting_a_micro_batch_changes_nothing(spark, data_root):
     d = f"{data_root}/sf0.001"
     folder = run_dir(spark, "test_rewrite")
     # Made-up micro-batch for the test: one scored row and one broken message.
-    batch = spark.createDataFrame(
-        [(1, "c", "m", 10.0, "1", "7", "01-01-2024 00:00:00", 1704067200, 100, 500, 10, 2, 1.0, True, True, True, False,
-          "GENUINE", None, 0.0, 0.0, 0, None, None, "scored"),
-         (2, None, None, None, None, None, None, None, None, None, None, None, None, None, None, None, None,
-          None, None, None, None, None, "{", "bad_json", "reject")],
-        ST.OUTPUT_SCHEMA)
+    scored = {"seq": 1, "card_id": "c", "member_id": "m", "amount": 10.0, "postcode": "1", "pos_id": "7",
+              "transaction_dt": "01-01-2024 00:00:00", "txn_epoch": 1704067200, "card_limit": 100, "score": 500, "elapsed_s": 10,
+              "permitted_km": 2, "distance_km": 1.0, "limit_ok": True, "score_ok": True, "speed_ok": True, "is_late": False,
+              "status": "GENUINE", "kind": "scored"}
+    broken = {"seq": 2, "value": "{", "reject_reason": "bad_json", "kind": "reject"}
+    batch = spark.createDataFrame([scored, broken], ST.OUTPUT_SCHEMA)
     write = ST.write_batch(f"{folder}/out")
     write(batch, 0)
     first = {name: sorted(map(tuple, ST.read_output(spark, f"{folder}/out", name).collect()), key=str)
