@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from cardwatch.llm.attention import PAD, Attention
 from cardwatch.llm.bpe import ByteBpe, decode_ids, encode_texts
 from cardwatch.llm.common import tokenizer_file
-from cardwatch.llm.lm_scoring import score_texts
+from cardwatch.llm.lm_scoring import SubwordClasses, score_texts
 from cardwatch.llm.packing import pack_documents, plan_sequences
 from cardwatch.llm.subwords import WordIds
 
@@ -129,3 +129,9 @@ def test_scores_match_plain_counts_and_prefer_what_was_learned(spark):
         assert math.isclose(rows[i].base_score, sum(math.log10((counts[w] + 1) / (total + distinct + 1)) for w in words), rel_tol=1e-9)
     ordered, shuffled = rows[len(ODD) + 3], rows[len(texts) - 1]
     assert ordered.score / ordered.n_tokens > shuffled.score / shuffled.n_tokens
+
+
+def test_a_hundred_subwords_have_a_class_of_their_own():
+    classes = SubwordClasses.from_counts({i: 10_000 - i for i in range(1000)}, 5000)
+    sizes = Counter(classes.of_id.tolist())
+    assert [sizes[c] for c in classes.of_id[:100].tolist()] == [1] * 100
