@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 # Class ids with a fixed meaning: nothing (before a text), and the start and end of a text.
@@ -34,12 +36,16 @@ class Attention:
         key = w["key"][x] + w["key_at"]
         value = w["value"][x]
         hidden = np.where(x == PAD, np.float32(-1e9), np.float32(0))[:, None, :]
-        score = query @ key.transpose(0, 2, 1) * np.float32(self.width**-0.5) + self.future + hidden
+        score = query @ key.transpose(0, 2, 1)
+        score *= np.float32(self.width**-0.5)
+        score += self.future
+        score += hidden
         score -= score.max(axis=2, keepdims=True)
         np.exp(score, out=score)
         score /= score.sum(axis=2, keepdims=True)
-        seen = score @ value
-        logit = seen @ w["out"] + w["next"][late]
+        seen = (score @ value).reshape(-1, self.width)
+        logit = seen @ w["out"]
+        logit += w["next"][late.ravel()]
         return {"query": query, "key": key, "value": value, "share": score, "seen": seen, "logit": logit, "late": late}
 
     def log_probabilities(self, x: np.ndarray, target: np.ndarray) -> np.ndarray:
@@ -65,48 +71,63 @@ class Attention:
         np.exp(logit, out=logit)
         return (hit - np.log(logit @ np.ones(self.classes, np.float32))).reshape(target.shape)
 
+    def _sums(self, classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The sum of the rows of each class."""
+        counts = np.bincount(classes, minlength=self.classes)
+        used = counts > 0
+        sums = np.zeros((self.classes, rows.shape[1]), rows.dtype)
+        sums[used] = np.add.reduceat(rows[np.argsort(classes, kind="stable")], (np.cumsum(counts) - counts)[used], axis=0)
+        return sums
+
     def loss_and_gradients(self, x: np.ndarray, target: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
         """Mean negative log probability of targets that are not PAD, and its gradient for every weight."""
         f, w = self._forward(x), self.weights
-        counted = target != PAD
-        p = np.exp(f["logit"] - f["logit"].max(axis=2, keepdims=True))
-        p /= p.sum(axis=2, keepdims=True)
-        rows, places = np.nonzero(counted)
-        loss = -np.log(np.maximum(p[rows, places, target[counted]], 1e-30)).mean()
-        p[rows, places, target[counted]] -= 1
-        logit = p * (counted[:, :, None] / max(1, counted.sum()))
-        seen = logit @ w["out"].T
+        wanted, counted = target.ravel(), target.ravel() != PAD
+        p = f["logit"]
+        p -= p.max(axis=1, keepdims=True)
+        np.exp(p, out=p)
+        p /= p.sum(axis=1, keepdims=True)
+        places = np.arange(len(p))
+        loss = -np.log(np.maximum(p[places, wanted][counted], 1e-30)).mean()
+        p[places, wanted] -= 1
+        p *= (counted / max(1, counted.sum())).astype(p.dtype)[:, None]
+        seen = (p @ w["out"].T).reshape(f["query"].shape)
         share = seen @ f["value"].transpose(0, 2, 1)
-        score = f["share"] * (share - (share * f["share"]).sum(axis=2, keepdims=True)) * self.width**-0.5
-        query, key, value = score @ f["key"], score.transpose(0, 2, 1) @ f["query"], f["share"].transpose(0, 2, 1) @ seen
-        grads = {k: np.zeros(v.shape, np.float64) for k, v in w.items()}
-        for name, index, part in (("query", f["late"], query), ("key", x, key), ("value", x, value), ("next", f["late"], logit)):
-            np.add.at(grads[name], index.ravel(), part.reshape(-1, part.shape[2]))
-        grads["query_at"], grads["key_at"] = query.sum(axis=0), key.sum(axis=0)
-        grads["out"] = f["seen"].reshape(-1, self.width).T @ logit.reshape(-1, self.classes)
-        return float(loss), grads
+        share -= (share * f["share"]).sum(axis=2, keepdims=True)
+        share *= f["share"]
+        share *= np.float32(self.width**-0.5)
+        query, key, value = share @ f["key"], share.transpose(0, 2, 1) @ f["query"], f["share"].transpose(0, 2, 1) @ seen
+        late, keys_values = f["late"].ravel(), self._sums(x.ravel(), np.concatenate([key, value], axis=2).reshape(-1, 2 * self.width))
+        return float(loss), {
+            "query": self._sums(late, query.reshape(-1, self.width)), "query_at": query.sum(axis=0),
+            "key": keys_values[:, :self.width], "key_at": key.sum(axis=0), "value": keys_values[:, self.width:],
+            "out": f["seen"].T @ p, "next": self._sums(late, p)}
 
-    def train(self, x: np.ndarray, target: np.ndarray, steps: int = 500, batch: int = 128, rate: float = 0.02, seed: int = 6) -> None:
-        """Fit the weights with Adam, starting from the classes' own frequencies."""
-        if not len(x):
-            return
-        late = x[:, self.context - self.stride:]
-        pairs = np.full((self.classes, self.classes), 0.0)
-        np.add.at(pairs, (late.ravel(), target.ravel()), 1.0)
-        pairs += 5 * (pairs.sum(axis=0) + 1) / (pairs.sum() + self.classes)
+    def start_from(self, pairs: np.ndarray) -> None:
+        """Predict from the last class alone, by how often each class (column) follows each class (row)."""
+        pairs = pairs + 5 * (pairs.sum(axis=0) + 1) / (pairs.sum() + self.classes)
         self.weights["next"] = np.log(pairs / pairs.sum(axis=1, keepdims=True)).astype(np.float32)
-        rng = np.random.default_rng(seed)
-        mean, square = ({k: np.zeros(v.shape) for k, v in self.weights.items()} for _ in range(2))
-        for step in range(1, steps + 1):
-            chosen = rng.integers(0, len(x), min(batch, len(x)))
-            _, grads = self.loss_and_gradients(x[chosen], target[chosen])
+
+    def fit(self, batches: Iterable[tuple[float, np.ndarray, np.ndarray]]) -> None:
+        """Take one step of Adam for each (rate, windows, targets)."""
+        mean, square = ({k: np.zeros(v.shape, np.float32) for k, v in self.weights.items()} for _ in range(2))
+        for step, (rate, x, target) in enumerate(batches, 1):
+            _, grads = self.loss_and_gradients(x, target)
             for k, g in grads.items():
                 mean[k] = 0.9 * mean[k] + 0.1 * g
                 square[k] = 0.99 * square[k] + 0.01 * g * g
                 move = mean[k] / (1 - 0.9**step) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-8)
-                moved = self.weights[k] - rate * (1 - step / (steps + 1)) * move
+                moved = self.weights[k] - rate * move
                 self.weights[k] = (moved if k == "next" else moved.clip(-LARGEST, LARGEST)).astype(np.float32)
 
+    def train(self, x: np.ndarray, target: np.ndarray, steps: int = 500, batch: int = 128, rate: float = 0.02, seed: int = 6) -> None:
+        """Fit the weights to windows drawn at random, in ever smaller steps."""
+        if not len(x):
+            return
+        rng = np.random.default_rng(seed)
+        draws = (rng.integers(0, len(x), min(batch, len(x))) for _ in range(steps))
+        self.fit((rate * (1 - step / (steps + 1)), x[chosen], target[chosen]) for step, chosen in enumerate(draws, 1))
+
     def windows(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Overlapping windows over texts of class ids, each place of a text predicted in exactly one.
 

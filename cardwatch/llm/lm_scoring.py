@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import math
 from collections import Counter
 from collections.abc import Iterator
@@ -18,6 +19,8 @@ from cardwatch.llm.subwords import word_ids
 
 # Classes of subword ids; the most frequent ids have a class of their own.
 CLASSES, OWN_CLASS = 128, 100
+# Windows in one training step over all texts, and the size of that step.
+WINDOWS, RATE = 256, 0.002
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -86,6 +89,57 @@ class SubwordClasses:
         return self.of_id[subwords].tobytes(), float(self.share[subwords].sum())
 
 
+def count_pairs(coded: DataFrame) -> np.ndarray:
+    """How often each class (column) follows each class (row) in all texts of ``classes``, their starts and ends included."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals, edge = np.zeros(CLASSES * CLASSES, np.int64), bytes([EDGE])
+        for batch in slices(batches):
+            line = np.frombuffer(edge + edge.join(batch["classes"].to_pylist()) + edge, np.uint8)
+            totals += np.bincount(line[:-1].astype(np.int64) * CLASSES + line[1:], minlength=len(totals))
+        used = np.nonzero(totals)[0]
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(totals[used])], names=["pair", "n"])
+
+    pairs = np.zeros(CLASSES * CLASSES)
+    for r in coded.select("classes").transform(map_arrow, run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        pairs[r["pair"]] = r["n"]
+    return pairs.reshape(CLASSES, CLASSES)
+
+
+def train_on_all(model: Attention, coded: DataFrame) -> None:
+    """Train on every window of all texts of ``classes``, once.
+
+    The texts are dealt at random into parts. Each part goes on from ``model`` by
+    itself, and the mean of their weights, by windows, becomes the model's. What
+    reaches the driver has the size of one model. ``row`` tells the texts apart.
+    """
+    shared = coded.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ours, rng, seen = copy.deepcopy(shared.value), np.random.default_rng(7), 0
+
+        def steps() -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
+            nonlocal seen
+            for batch in slices(batches):
+                x, target, _ = ours.windows(batch["classes"].to_pylist())
+                seen += len(x)
+                for chosen in np.array_split(rng.permutation(len(x)), -(-len(x) // WINDOWS)):
+                    yield RATE, x[chosen], target[chosen]
+
+        ours.fit(steps())
+        if seen:
+            cells = np.concatenate([[1.0], *(w.ravel() for w in ours.weights.values())]) * seen
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(cells))), pa.array(cells)], names=["cell", "total"])
+
+    dealt = coded.select("row", "classes").repartition("row").sortWithinPartitions(F.xxhash64("row"))
+    sums = dealt.select("classes").transform(map_arrow, run, "cell long, total double").groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
+    if len(sums):
+        totals = np.asarray(sums["total"])[np.argsort(np.asarray(sums["cell"]))]
+        start = 1
+        for k, w in model.weights.items():
+            model.weights[k] = (totals[start:start + w.size] / totals[0]).reshape(w.shape).astype(np.float32)
+            start += w.size
+
+
 def score_texts(documents: DataFrame, tokenizer_path: str, training: Column, id_column: str = "doc_id", text_column: str = "text",
                 sample_texts: int = 600, common_words: int = 100_000) -> DataFrame:
     """Score every whole text with models learned from the rows where ``training`` is true.
@@ -101,8 +155,9 @@ def score_texts(documents: DataFrame, tokenizer_path: str, training: Column, id_
     ``score`` comes from a self-attention model that predicts the class of each
     subword from those before it, in overlapping windows that score every
     subword once; the subword's share in its class comes from all training
-    texts. The attention weights are fitted on ``sample_texts`` training texts,
-    chosen by a hash of the id.
+    texts. So do the counts of classes in a row, and every training text is
+    trained on. Only the start of the attention weights comes from about
+    ``sample_texts`` of them.
 
     Null and empty texts are the end alone. Rows that repeat are scored each.
     Without training texts every frequency is 0 and the model is untrained. An
@@ -123,24 +178,14 @@ def score_texts(documents: DataFrame, tokenizer_path: str, training: Column, id_
     ids = word_ids(tokenizer.value).tokenizer.get_vocab_size()
     classes = spark.sparkContext.broadcast(SubwordClasses.from_counts(count_subwords(words, tokenizer_path), ids))
 
-    def class_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            found = [classes.value.of_text(word_ids(tokenizer.value).of_text((t or b"").lower()))[0] for t in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["classes"])
-
-    model = Attention(CLASSES)
-    draw = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) / 1_000_000
-    sample = learned.where(draw < sample_texts / max(1, ends)).select("text").transform(map_arrow, class_texts, "classes binary")
-    x, target, _ = model.windows([bytes(r["classes"]) for r in sample.limit(2 * sample_texts).collect()])
-    model.train(x, target)
-    shared = spark.sparkContext.broadcast((model, common, ends))
+    shared = spark.sparkContext.broadcast((common, ends))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, common, ends = shared.value
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, ends = shared.value
         logs = {w: math.log10(n + 1) for w, n in common.items()}
         encoder = word_ids(tokenizer.value)
         for batch in slices(batches, 128):
-            known, sums, sizes, rare, inputs, shares = [], [], [], [], [], []
+            known, sums, sizes, rare, coded, shares = [], [], [], [], [], []
             for text in batch["text"].to_pylist():
                 words = (text or b"").lower().split()
                 found = list(map(logs.get, words))
@@ -150,19 +195,35 @@ def score_texts(documents: DataFrame, tokenizer_path: str, training: Column, id_
                 sizes.append(len(words) + 1)
                 rare.append(list(Counter([w for w, x in zip(words, found) if x is None]).items()) if unknown else [])
                 of_text, share = classes.value.of_text(b"".join(encoder.of_words(words)))
-                inputs.append(of_text)
+                coded.append(of_text)
                 shares.append(share)
-            scores = model.score(inputs) / math.log(10) + np.array(shares)
-            pairs = pa.array(rare, pa.map_(pa.binary(), pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(sizes, pa.int64()), pa.array(known, pa.int64()), pa.array(sums, pa.float64()), pa.array(scores), pairs],
-                names=["id", "n_tokens", "n_known", "logs", "score", "rare"])
+                [batch["id"], batch["training"], pa.array(sizes, pa.int64()), pa.array(known, pa.int64()), pa.array(sums, pa.float64()),
+                 pa.array(shares, pa.float64()), pa.array(coded, pa.binary()), pa.array(rare, pa.map_(pa.binary(), pa.int64()))],
+                names=["id", "training", "n_tokens", "n_known", "logs", "share", "classes", "rare"])
+
+    coded = stored(texts.transform(map_arrow, read, f"id {id_type}, training boolean, n_tokens long, n_known long, logs double, share double, "
+                                   "classes binary, rare map<binary,bigint>").withColumn("row", F.monotonically_increasing_id()), "text-classes")
+    model, learned = Attention(CLASSES), coded.where("training")
+    if ends:
+        model.start_from(count_pairs(learned))
+        draw = F.pmod(F.xxhash64("row"), F.lit(1_000_000)) / 1_000_000
+        sample = learned.where(draw < sample_texts / ends).select("classes").limit(2 * sample_texts).collect()
+        model.train(*model.windows([bytes(r["classes"]) for r in sample])[:2])
+        train_on_all(model, learned)
+    trained = spark.sparkContext.broadcast(model)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 128):
+            scores = trained.value.score(batch["classes"].to_pylist()) / math.log(10) + np.asarray(batch["share"])
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("row", "id", "n_tokens", "n_known", "logs")), pa.array(scores)],
+                                             names=["row", "id", "n_tokens", "n_known", "logs", "score"])
 
-    scored = stored(texts.select("id", "text").transform(map_arrow, run, f"id {id_type}, n_tokens long, n_known long, logs double, score double, rare map<binary,bigint>")
-        .withColumn("row", F.monotonically_increasing_id()), "text-scores")
-    rare = (scored.select("row", F.explode("rare").alias("word", "times")).join(words, "word").groupBy("row")
+    scored = stored(coded.select("row", "id", "n_tokens", "n_known", "logs", "share", "classes").transform(
+        map_arrow, score, f"row long, id {id_type}, n_tokens long, n_known long, logs double, score double"), "text-scores")
+    rare = (coded.select("row", F.explode("rare").alias("word", "times")).join(words, "word").groupBy("row")
             .agg(F.sum("times").alias("rare_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_logs")))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").select(
         F.col("id").alias(id_column), "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * floor).alias("base_score"), "score")

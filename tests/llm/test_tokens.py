@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cardwatch.llm.attention import PAD, Attention
+from cardwatch.llm.attention import EDGE, PAD, Attention
 from cardwatch.llm.bpe import ByteBpe, decode_ids, encode_texts
 from cardwatch.llm.common import tokenizer_file
-from cardwatch.llm.lm_scoring import SubwordClasses, score_texts
+from cardwatch.llm.lm_scoring import CLASSES, SubwordClasses, count_pairs, score_texts, train_on_all
 from cardwatch.llm.packing import pack_documents, plan_sequences
 from cardwatch.llm.subwords import WordIds
 
@@ -135,3 +135,31 @@ def test_a_hundred_subwords_have_a_class_of_their_own():
     classes = SubwordClasses.from_counts({i: 10_000 - i for i in range(1000)}, 5000)
     sizes = Counter(classes.of_id.tolist())
     assert [sizes[c] for c in classes.of_id[:100].tolist()] == [1] * 100
+
+
+def test_class_pairs_and_weights_come_from_all_texts(spark):
+    rng = random.Random(10)
+    texts = [b"", *(bytes(rng.choices(range(2, 9), k=rng.randint(0, 40))) for _ in range(300))]
+    coded = spark.createDataFrame([(i, bytearray(t)) for i, t in enumerate(texts)], "row long, classes binary").repartition(5)
+    want = np.zeros((CLASSES, CLASSES))
+    for text in texts:
+        line = [EDGE, *text, EDGE]
+        for pair in zip(line, line[1:]):
+            want[pair] += 1
+    assert (count_pairs(coded) == want).all()
+    # Classes 20 and 21 take turns in texts that the start of the model never saw.
+    model = Attention(CLASSES)
+    model.start_from(want)
+    unseen = b"\x14\x15" * 50
+    before = model.score([unseen])[0]
+    train_on_all(model, coded.union(spark.createDataFrame([(1000 + i, bytearray(unseen)) for i in range(2000)], coded.schema)))
+    assert model.score([unseen])[0] > before + 1
+
+
+def test_every_training_text_counts_for_the_context_score(spark):
+    common = ["the cat sat on the mat ."] * 3000
+    rare = ["mat the on sat cat the . " * 6] * 40
+    tables = [spark.createDataFrame(list(enumerate(common + rare)), "doc_id long, text string").withColumn("learn", F.lit(True) if all_of_it else F.col("doc_id") < 3000)
+              for all_of_it in (True, False)]
+    with_rare, without = (t.transform(score_texts, tokenizer_file("word_bpe_49k.json"), F.col("learn"), sample_texts=1).where("doc_id = 3000").first().score for t in tables)
+    assert with_rare > without + 5
