@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm.common import id_bucket, stored, tokenizer_file
@@ -17,29 +17,52 @@ from cardwatch.sources.tables import read_table
 MIN_LANGUAGE_SCORE = 0.5
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, a number that no other row of a stored table has: that of its file, then its place there.
+
+    It stays the same each time the table is read, whatever the ids are.
+    """
+    files = sorted(r[0] for r in docs.select("_metadata.file_path").distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(list(enumerate(files)), "_number long, _file string")
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    return placed.join(F.broadcast(numbers), "_file").select(*docs.columns, (F.shiftleft("_number", 40) + F.col("_place")).alias("_row"))
+
+
+def only(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The numbered ``rows`` whose number is in ``kept``, without their numbers."""
+    return rows.join(kept.select("_row"), "_row", "left_semi").drop("_row")
+
+
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents of a known language; those without letters or with an unclear language go."""
     model = learn_languages(docs.where(id_bucket("doc_id", 5) != 0))
-    found = identify_language(docs, model).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
-    return docs.join(found.select("doc_id"), "doc_id", "left_semi")
+    rows = numbered(docs)
+    found = identify_language(rows, model, id_column="_row")
+    return only(rows, found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)))
 
 
 def good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that pass the base and the standard quality policy."""
-    kept = rule_ledger(docs).where(passes(BASE) & passes(STANDARD))
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi")
+    rows = numbered(docs)
+    return only(rows, rule_ledger(rows, id_column="_row").where(passes(BASE) & passes(STANDARD)))
+
+
+def by_id() -> Column:
+    """Puts numbered rows in the order of their ids, null last, and tells equal ids apart."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that recur on many sources; documents with nothing left go."""
-    shorter = remove_boilerplate(docs).where("n_removed = 0 or text rlike '[^\\\\s]'")
+    shorter = remove_boilerplate(numbered(docs).withColumn("_key", by_id()), id_column="_key").where("n_removed = 0 or text rlike '[^\\\\s]'")
     return shorter.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
 
 
 def distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of near duplicates."""
-    kept = near_duplicate_texts(docs, shingle_words=3, max_distance=2).where("doc_id = component_id")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi")
+    rows = numbered(docs)
+    groups = near_duplicate_texts(rows, id_column="_row", shingle_words=3, max_distance=2).join(rows.select("_row", "doc_id"), "_row")
+    return only(rows, groups.groupBy("component_id").agg(F.min(by_id()).alias("first")).select("first._row"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
