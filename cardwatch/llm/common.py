@@ -22,6 +22,8 @@ from cardwatch.sources.tables import publish_and_read
 # Rows handled at once inside a Python task, so that long texts of one Arrow
 # batch are never held as Python objects together.
 SLICE_ROWS = 512
+# Bytes of a text split into words at once.
+TEXT_AT_ONCE = 1 << 20
 # Results that a Memory holds before it starts anew.
 REMEMBERED = 700_000
 # Distinct keys counted together in a task before their counts are handed on.
@@ -84,6 +86,16 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterato
             yield batch.slice(start, rows)
 
 
+def text_parts(text: bytes, size: int = TEXT_AT_ONCE) -> Iterator[bytes]:
+    """A text in parts of about ``size`` bytes, cut at spaces."""
+    start = 0
+    while start < len(text):
+        stop = text.find(b" ", start + size)
+        stop = len(text) if stop < 0 else stop
+        yield text[start:stop]
+        start = stop
+
+
 def word_runs(words: list[bytes], length: int) -> list[bytes]:
     """Every run of ``length`` consecutive words, joined by single spaces."""
     joined = b" ".join(words)

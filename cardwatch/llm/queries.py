@@ -9,11 +9,14 @@ from cardwatch.llm import quality_rules
 from cardwatch.llm.bpe import decode_ids, encode_texts
 from cardwatch.llm.chat_format import format_chats, training_digests
 from cardwatch.llm.common import id_bucket, tokenizer_file
+from cardwatch.llm.decontamination import contamination
 from cardwatch.llm.embedding_dedup import near_duplicate_vectors
 from cardwatch.llm.language_id import identify_language, learn_languages
+from cardwatch.llm.lexical_search import search
 from cardwatch.llm.line_dedup import remove_boilerplate
 from cardwatch.llm.lm_scoring import score_texts
 from cardwatch.llm.packing import pack_documents
+from cardwatch.llm.phrases import mine_phrases
 from cardwatch.llm.sharding import shard_documents
 from cardwatch.llm.simhash_dedup import near_duplicate_texts
 from cardwatch.sources.tables import read_table
@@ -80,3 +83,21 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     coded = decode_ids(encode_texts(read_table(spark, data_dir, "documents"), path), path)
     return coded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most terms with each benchmark item."""
+    return search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=10)
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most belong together."""
+    return mine_phrases(read_table(spark, data_dir, "documents"), min_count=30, top=2000)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in a passage of ten benchmark words, and a digest of the items they come from."""
+    found = contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), window_words=10)
+    n_hit, n_items = F.size("hit_words").cast("long"), F.size("items").cast("long")
+    return found.select("doc_id", F.col("n_words").cast("long").alias("n_words"), n_hit.alias("n_hit"), n_items.alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
