@@ -25,7 +25,7 @@ TO_PIECES = bytes(END[0] if c in ENDS else c for c in bytes(range(256)).lower())
 SPACED_END = b" . "
 # Words coded together with one dictionary, and n-grams counted together.
 CHUNK_WORDS = 4_000_000
-GRAMS_AT_ONCE = 4_000_000
+GRAMS_AT_ONCE = 1_000_000
 # N-grams that a merging task holds, about.
 GRAMS_PER_SHARD = 4_000_000
 # A table of 2 ** TABLE_BITS bits tells which pairs of words may be frequent.
@@ -110,18 +110,20 @@ def count_grams(chunks: DataFrame, lengths: tuple[int, ...], shards: int, min_co
                 code, word = (np.asarray(x) for x in known.values.flatten())
                 ids = np.zeros(codes.max() + 1, np.uint64)
                 ids[code] = word
-                w = ids[codes]
-                pair = w[:-1] << np.uint64(32) | w[1:]
-                usable = (w[:-1] > 0) & (w[1:] > 0)
-                if table is not None:
-                    usable[usable] = _in_table(table.value, pair[usable])
-                for length in lengths:
-                    starts = np.flatnonzero(reduce(np.logical_and, (usable[k:len(usable) - length + 2 + k] for k in range(length - 1))))
-                    for part in np.array_split(starts, -(-len(starts) // GRAMS_AT_ONCE) or 1):
-                        rest = np.zeros(len(part), np.uint64)
+                # Stretches overlap by three words, and an n-gram belongs to the stretch it starts in.
+                for at in range(0, len(codes), GRAMS_AT_ONCE):
+                    w = ids[codes[at:at + GRAMS_AT_ONCE + 3]]
+                    pair = w[:-1] << np.uint64(32) | w[1:]
+                    usable = (w[:-1] > 0) & (w[1:] > 0)
+                    if table is not None:
+                        usable[usable] = _in_table(table.value, pair[usable])
+                    for length in lengths:
+                        starts = np.flatnonzero(reduce(np.logical_and, (usable[k:len(usable) - length + 2 + k] for k in range(length - 1))))
+                        starts = starts[starts < GRAMS_AT_ONCE]
+                        rest = np.zeros(len(starts), np.uint64)
                         for k in range(2, length):
-                            rest |= w[part + k] << np.uint64(32 * (3 - k))
-                        held[length].append((pair[part], rest))
+                            rest |= w[starts + k] << np.uint64(32 * (3 - k))
+                        held[length].append((pair[starts], rest))
                         if sum(len(a) for a, _ in held[length]) >= GRAMS_AT_ONCE:
                             yield filters(length)
         for length in lengths:

@@ -46,7 +46,7 @@ class Counts:
     @classmethod
     def of(cls, first: np.ndarray, rest: np.ndarray) -> Counts:
         """Count n-grams given as two packed pairs of word ids."""
-        return cls(permuted(first, rest), rest, np.ones(len(first), np.int64)).summed()
+        return cls(permuted(first, rest), rest, np.ones(len(first), np.uint8)).summed()
 
     def summed(self) -> Counts:
         """Sort by key and add up equal n-grams."""
@@ -58,7 +58,7 @@ class Counts:
             key, rest = self.key[order], self.rest[order]
             same_key = key[1:] == key[:-1]
         starts = np.flatnonzero(np.concatenate([[True], ~(same_key & (rest[1:] == rest[:-1]))])[:len(key)])
-        n = np.add.reduceat(self.n[order], starts) if len(starts) else self.n[order]
+        n = np.add.reduceat(self.n[order], starts, dtype=np.int64) if len(starts) else self.n[order]
         return Counts(key[starts], rest[starts], n)
 
     def words(self) -> np.ndarray:
