@@ -61,8 +61,8 @@ def ledger_backfill(history: DataFrame) -> DataFrame:
     return collapse_history(history).select(text_key(*KEY).alias("unique_id"), *HISTORY_COLUMNS)
 
 
-def scored_ledger_rows(scored: DataFrame) -> DataFrame:
-    """Scored stream rows in ledger layout, with source 'stream' and their seq."""
+def scored_ledger_rows(scored: DataFrame, run: Column | None = None) -> DataFrame:
+    """Scored stream rows in ledger layout, with source 'stream' and their seq, and the write order ``run`` if given."""
     return scored.select(
         text_key(*KEY).alias("unique_id"),
         "card_id",
@@ -74,6 +74,7 @@ def scored_ledger_rows(scored: DataFrame) -> DataFrame:
         "status",
         F.lit("stream").alias("source"),
         F.col("seq").cast("long").alias("seq"),
+        *([] if run is None else [run.alias("run")]),
     )
 
 

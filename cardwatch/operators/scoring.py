@@ -16,6 +16,7 @@ one card's rows at a time, serves the streaming query.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -127,12 +128,15 @@ def floats(column: pd.Series) -> list[float]:
     return column.to_numpy(dtype="float64", na_value=np.nan).tolist()
 
 
-def follow_anchor(rows: pd.DataFrame, keys: list, passes: list[bool], carry: tuple | None, rules: Rules) -> tuple[Steps, tuple | None]:
+def follow_anchor(rows: pd.DataFrame, keys: list, passes: Sequence[bool], carry: tuple | None, rules: Rules,
+                  judged: Callable[[int, bool, float], None] | None = None) -> tuple[Steps, tuple | None]:
     """Run the recurrence over rows ordered by key and seq; return its steps and the last (key, anchor).
 
     An anchor is (epoch seconds, lat, lon), NaN where unknown. A key's first row
     takes it from the row's anchor columns, unless ``carry`` holds that key's
-    anchor from the rows before. ``passes`` says which rows pass the other rules.
+    anchor from the rows before. ``passes`` says which rows pass the other rules,
+    and is asked once per row in order. ``judged`` hears of every row's verdict
+    and of the anchor's time before it.
     """
     times, lat, lon = (floats(rows[c]) for c in ("txn_epoch", "lat", "lon"))
     starts = list(zip(*(floats(rows[c]) for c in ("anchor_epoch", "anchor_lat", "anchor_lon"))))
@@ -151,11 +155,13 @@ def follow_anchor(rows: pd.DataFrame, keys: list, passes: list[bool], carry: tup
             steps.elapsed[i], steps.permitted[i] = e, p
         if a_lat == a_lat and a_lon == a_lon and lat[i] == lat[i] and lon[i] == lon[i]:
             d = steps.distance[i] = haversine_km_py(a_lat, a_lon, lat[i], lon[i], radius)
-        if d is not None and p is not None and d < p:
-            steps.speed_ok[i] = True
-            if passes[i]:
-                steps.genuine[i] = True
-                a_t, a_lat, a_lon = times[i], lat[i], lon[i]
+        passed = passes[i]
+        steps.speed_ok[i] = d is not None and p is not None and d < p
+        steps.genuine[i] = passed and steps.speed_ok[i]
+        if judged:
+            judged(i, bool(steps.genuine[i]), a_t)
+        if steps.genuine[i]:
+            a_t, a_lat, a_lon = times[i], lat[i], lon[i]
     return steps, (current, (a_t, a_lat, a_lon)) if n else carry
 
 
@@ -253,9 +259,9 @@ def score_in_order(fold_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     return ordered.mapInPandas(_fold_partitions(rules), schema=FOLD_SCHEMA)
 
 
-def finish_scored(folded: DataFrame) -> DataFrame:
-    """Scored rows in their published layout (txn_ts restored from the epoch)."""
-    return folded.withColumn("txn_ts", F.timestamp_seconds("txn_epoch")).select(*SCORED_COLUMNS)
+def finish_scored(folded: DataFrame, *others: str) -> DataFrame:
+    """Scored rows in their published layout (txn_ts restored from the epoch), and ``others`` of their columns."""
+    return folded.withColumn("txn_ts", F.timestamp_seconds("txn_epoch")).select(*SCORED_COLUMNS, *others)
 
 
 def advanced_anchors(scored: DataFrame, previous: DataFrame | None = None) -> DataFrame:
