@@ -26,8 +26,18 @@ FIELDS = ["card_id", "member_id", "amount", "postcode", "pos_id", "transaction_d
 AMOUNT_TEXT_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 CARD_PATTERN = r"^[+-]?[0-9]+\z"
 
-# The number after a field's name, past other text and whole strings before it.
-NUMBER_LITERAL = r'^(?:[^"]|"(?:[^"\\]++|\\.)*+")*?"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Nesting depth up to which a number's literal is found in a message; below it, the number stays as parsed.
+NESTING = 16
+
+
+def _number_literal(field: str) -> str:
+    """Pattern of the number after a field's name in the outer object; strings and inner structures are passed as a whole."""
+    inner = _STRING
+    for _ in range(NESTING):
+        inner = rf'{_STRING}|[{{\[](?:[^"{{}}\[\]]++|{inner})*+[}}\]]'
+    return rf'^\s*\{{(?:[^"{{}}\[\]]++|{inner})*"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+
 
 # The variant parser refuses an object that repeats any name. This one looks at the six fields alone.
 PARSED = ("coalesce(try_parse_json(concat('[', value, ']')), to_variant_object(from_json(concat('[', value, ']'), "
@@ -52,9 +62,9 @@ def _as_sent(field: str) -> Column:
     A parsed number forgets trailing zeros, the sign of -0 and digits beyond 38,
     so the literal of such a number is taken from the message itself.
     """
-    literal = F.regexp_extract("value", NUMBER_LITERAL.format(field=field), 1)
-    altered = F.col(f"_t_{field}").rlike("^(DECIMAL|DOUBLE|FLOAT)") | ((F.col(f"_t_{field}") == "BIGINT") & (F.col(field) == "0"))
-    return F.when(altered, literal).otherwise(F.col(field))
+    kind, literal = F.col(f"_t_{field}"), F.regexp_extract("value", _number_literal(field), 1)
+    altered = kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT") | ((kind == "BIGINT") & (F.col(field) == "0"))
+    return F.when(altered, F.coalesce(F.nullif(literal, F.lit("")), field)).otherwise(F.col(field))
 
 
 def _finite(x: Column) -> Column:
@@ -117,8 +127,9 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         .when(~_finite(F.col("_amount")), F.lit("bad_amount"))
         .when(F.col("txn_ts").isNull(), F.lit("bad_date"))
     )
-    helpers = ["_is_object", "_amount_number", "_bad_json", "_missing", "_card_ok", "_amount"] + [f"_t_{f}" for f in FIELDS]
-    return checked.withColumn("amount", F.col("_amount")).withColumn("reject_reason", reason).drop(*helpers)
+    judged = checked.withColumn("amount", F.col("_amount")).withColumn("reject_reason", reason)
+    # The same boundary again: what is read from here on, by a filter too, has been computed once.
+    return judged.select(F.inline(F.array(F.struct("seq", "value", *FIELDS, "txn_ts", "reject_reason"))))
 
 
 def valid_messages(classified: DataFrame) -> DataFrame:

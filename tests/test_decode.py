@@ -55,13 +55,14 @@ CASES = [
     (msg(card_id="101\n"), "bad_card"),
     (msg(transaction_dt="02-01-2024 10:00:00\n"), "bad_date"),
     (msg().replace('"pos_id": 7', '"note": "\\"pos_id\\": 9.90", "pos_id": 12.50'), None),
+    (msg().replace('"pos_id": 7', '"meta": {"a": [{"pos_id": 9.90}], "pos_id": 8.80}, "pos_id": 12.50, "more": [{"pos_id": 1.10}]'), None),
     (msg().replace('"pos_id": 7', '"pos_id": -0'), None),
     (msg().replace('"pos_id": 7', '"pos_id": ' + "1234567890" * 4 + "12345"), None),
 ]
 
 
 # Number texts as sent, where json.loads forgets them.
-POS_IDS = {len(CASES) - 3: "12.50", len(CASES) - 2: "-0"}
+POS_IDS = {len(CASES) - 4: "12.50", len(CASES) - 3: "12.50", len(CASES) - 2: "-0"}
 
 
 def test_reasons_match_plain_decoder(spark):

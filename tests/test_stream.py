@@ -1,19 +1,28 @@
 """The scoring stream over a folder of message files equals the batch replay."""
 
+import statistics
 import time
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from cardwatch.functions.geo import locations
+from cardwatch.operators import ledger as L
+from cardwatch.operators import limits as LI
 from cardwatch.operators import profile as P
 from cardwatch.plans.jobs import build_profile, inputs, publish_profile
-from cardwatch.plans.live import score_with_refreshes
+from cardwatch.plans.live import score_with_refreshes, score_with_rolling_limits
 from cardwatch.plans.replay import refresh_and_resume, run_batch_replay
 from cardwatch.session import run_dir
 from cardwatch.sources.messages import stream_source
 from cardwatch.streaming import monitors
 from cardwatch.streaming import scoring as ST
+from cardwatch.streaming.cards import publish_cards, saved_cards
+
+from plain_scoring import decode, epoch, haversine
+
+STATE = {"state_partitions": 2, "buckets": 4}
 
 
 def land(messages, folder, bounds):
@@ -31,11 +40,12 @@ def test_stream_with_restart_equals_replay(spark, data_root):
     bounds = [(lo + i * step, lo + (i + 1) * step) for i in range(4)]
     folder = run_dir(spark, "test_stream")
     profile = publish_profile(build_profile(spark, d), folder)
-    lookup, places = P.card_lookup(profile), locations(spark.read.parquet(f"{d}/postcode_geo.parquet"))
+    places = locations(spark.read.parquet(f"{d}/postcode_geo.parquet"))
+    publish_cards(P.card_lookup(profile), f"{folder}/cards", order=0)
     for chunk in (bounds[:2], bounds[2:]):
         land(messages, f"{folder}/landing", chunk)
         source = stream_source(spark, f"{folder}/landing", max_files_per_trigger=1)
-        q = ST.start_scoring_stream(source, lookup, places, f"{folder}/out", f"{folder}/ck", available_now=True)
+        q = ST.start_scoring_stream(source, f"{folder}/cards", places, f"{folder}/out", f"{folder}/ck", available_now=True, **STATE)
         q.awaitTermination()
     streamed = {r.seq: (r.status, r.elapsed_s, r.distance_km) for r in ST.scored_output(spark, f"{folder}/out").collect()}
     job = run_batch_replay(spark, d)
@@ -50,6 +60,9 @@ def test_stream_with_restart_equals_replay(spark, data_root):
     assert ST.read_output(spark, f"{folder}/out", "quarantine").count() == job.rejects.count()
     anchors = {r.card_id: r.anchor_seq for r in ST.stream_anchors(spark, f"{folder}/out").collect()}
     assert anchors == {r.card_id: r.anchor_seq for r in job.anchors.collect()}
+    saved = saved_cards(spark, f"{folder}/ck").where("anchor_seq is not null")
+    columns = ["card_id", "anchor_postcode", "anchor_dt", "anchor_ts", "anchor_seq"]
+    assert sorted(saved.select(columns).collect()) == sorted(ST.stream_anchors(spark, f"{folder}/out").select(columns).collect())
 
 
 def test_resumed_with_refreshed_profile_equals_replay(spark, data_root):
@@ -64,13 +77,112 @@ def test_resumed_with_refreshed_profile_equals_replay(spark, data_root):
             land(messages, f"{folder}/landing", [bounds])
             yield stream_source(spark, f"{folder}/landing")
 
-    streamed = {r.seq: r for r in score_with_refreshes(inputs(spark, d), arrivals(), folder).collect()}
+    streamed = {r.seq: r for r in score_with_refreshes(inputs(spark, d), arrivals(), folder, **STATE).collect()}
     replayed = {r.seq: r for r in refresh_and_resume(spark, d, cut).collect()}
     assert streamed.keys() == replayed.keys()
     for seq, r in replayed.items():
         assert (streamed[seq].status, streamed[seq].card_limit, streamed[seq].elapsed_s) == (r.status, r.card_limit, r.elapsed_s)
 
 
+def test_refreshed_card_reaches_a_running_stream(spark):
+    folder = run_dir(spark, "test_running")
+    places = spark.createDataFrame([("1", 0.0, 0.0)], "postcode string, lat double, lon double")
+
+    def publish(order, limit, score=500):
+        card = spark.createDataFrame([("101", limit, score, "1", "01-01-2024 00:00:00")], "card_id string, card_limit long, score int, anchor_postcode string, anchor_dt string")
+        publish_cards(card.withColumn("anchor_ts", F.lit("2024-01-01 00:00:00").cast("timestamp")), f"{folder}/cards", order)
+
+    def send(seq):  # A message made up for the test.
+        value = f'{{"card_id": 101, "member_id": "m", "amount": 50, "postcode": "1", "pos_id": 7, "transaction_dt": "02-01-2024 10:00:{seq:02d}"}}'
+        columns = "seq long, topic_partition int, partition_offset long, msg_key string, value string, received_at timestamp"
+        spark.createDataFrame([(seq, 0, seq, None, value, None)], columns).coalesce(1).write.mode("append").parquet(f"{folder}/landing")
+
+    publish(0, 100)
+    send(1)
+    query = ST.start_scoring_stream(stream_source(spark, f"{folder}/landing"), f"{folder}/cards", places, f"{folder}/out", f"{folder}/ck",
+                                    trigger_seconds=0.1, **STATE)
+    try:
+        query.processAllAvailable()
+        for order, limit, score in ((1, 40, 500), (2, 90, 500), (3, 90, None)):
+            publish(order, limit, score)
+            query.processAllAvailable()
+            send(10 * order)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert [(r.seq, r.card_limit, r.status, r.elapsed_s) for r in ST.scored_output(spark, f"{folder}/out").orderBy("seq").collect()] == [
+        (1, 100, "GENUINE", 122_401), (10, 40, "FRAUD", 9), (20, 90, "GENUINE", 19)]
+    assert [r.seq for r in ST.read_output(spark, f"{folder}/out", "unknown_cards").collect()] == [30]
+
+
+def limit_by_hand(ledger):
+    """Control limit from all of a card's ledger rows, (epoch, amount, status)."""
+    kept = [(t, amount) for t, amount, status in ledger if status not in (None, "FRAUD")]
+    newer = {t: sum(1 for u, _ in kept if u is not None and (t is None or u > t)) for t, _ in kept}
+    amounts = [amount for t, amount in kept if newer[t] < 10 and amount is not None]
+    if not amounts:
+        return None
+    ucl = statistics.fmean(amounts) + 3 * statistics.pstdev(amounts)
+    return int(Decimal(repr(ucl)).quantize(Decimal("0.000001"), ROUND_HALF_UP))
+
+
+def test_rolling_limits_equal_limits_from_the_whole_ledger(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    tables = inputs(spark, d)
+    folder = run_dir(spark, "test_rolling")
+    messages = spark.read.parquet(f"{d}/txn_messages.parquet")
+    cut = messages.agg(F.expr("percentile(seq, 0.4)")).first()[0]
+
+    def arrivals():
+        for part in (F.col("seq") < cut, F.col("seq") >= cut):
+            messages.where(part).coalesce(1).write.mode("append").parquet(f"{folder}/landing")
+            yield stream_source(spark, f"{folder}/landing")
+
+    got = {r.seq: (r.card_limit, r.elapsed_s, r.status) for r in score_with_rolling_limits(tables, arrivals(), folder, **STATE).collect()}
+
+    ledger = {}
+    for r in L.collapse_history(tables.history).collect():
+        ledger.setdefault(r.card_id, {})[r.amount, r.transaction_dt] = (epoch(r.transaction_dt), r.amount, r.status)
+    places = {r.postcode: (r.lat, r.lon) for r in tables.geo.collect()}
+    cards = {r.card_id: (r.score, r.anchor_postcode, epoch(r.anchor_dt)) for r in P.card_lookup(build_profile(spark, d)).collect() if r.score is not None}
+    want = {}
+    for r in messages.orderBy("seq").collect():
+        reason, f = decode(r.value)
+        if reason or f["card_id"] not in cards:
+            continue
+        score, place, at = cards[f["card_id"]]
+        rows = ledger[f["card_id"]]
+        limit = limit_by_hand(rows.values())
+        elapsed = None if at is None else f["epoch"] - at
+        near = elapsed is not None and place in places and f["postcode"] in places and haversine(places[place], places[f["postcode"]]) < elapsed // 4
+        genuine = limit is not None and f["amount"] < limit and score > 200 and near
+        if genuine:
+            cards[f["card_id"]] = score, f["postcode"], f["epoch"]
+        rows.setdefault((f["amount"], f["transaction_dt"]), (f["epoch"], f["amount"], "GENUINE" if genuine else "FRAUD"))
+        want[r.seq] = (limit, elapsed, "GENUINE" if genuine else "FRAUD")
+    assert got == want
+    assert len({limit for limit, _, _ in want.values()}) > len(cards)
+
+
+def test_summary_of_new_rows_equals_a_full_rebuild(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    scored = run_batch_replay(spark, d).scored.persist()
+    history = L.collapse_history(inputs(spark, d).history).persist()
+    summary = LI.recent_summary(history)
+    refused = LI.refused_later(history, summary)
+    bounds = [-1, *scored.approxQuantile("seq", [0.3, 0.7, 1.0], 0.0)]
+    columns = ["card_id", "transaction_dt", "postcode", "latest_amount"]
+    for lo, hi in zip(bounds, bounds[1:]):
+        after = LI.advance_summary(summary, refused, scored.where((F.col("seq") > lo) & (F.col("seq") <= hi)))
+        summary, refused = (x.persist() for x in after)
+        whole = P.limits_and_latest(L.upsert_ledger(L.ledger_backfill(history), scored.where(F.col("seq") <= hi)))
+        got, want = ({r.card_id: r for r in rows.withColumn("card_limit", P.truncated_limit()).collect()} for rows in (LI.limits_from_summary(summary), whole))
+        assert got.keys() == want.keys()
+        for card, r in want.items():
+            assert [got[card][c] for c in [*columns, "card_limit"]] == [r[c] for c in [*columns, "card_limit"]]
+            assert got[card].stddev == pytest.approx(r.stddev, abs=1e-6)
+
+
 def test_numbering_restarts_per_task(spark):
     df = spark.range(0, 100, numPartitions=4).withColumnRenamed("id", "seq")
     rows = monitors.number_in_task(df).collect()
