@@ -1,12 +1,17 @@
-"""Operator views of the message stream: per-batch previews and progress numbers."""
+"""Operator views of the message stream: per-batch previews and progress numbers.
+
+Each attempt at a micro-batch is written to a folder of its own, and
+``read_monitor`` takes the last one, so a batch that runs again doubles nothing.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch.functions.decode import classify_messages, valid_messages
+from cardwatch.sources.tables import new_version_name
 
 # monotonically_increasing_id keeps the task's partition in the upper 31 bits
 # and the record's position within the task in the lower 33.
@@ -23,12 +28,22 @@ def number_in_task(df: DataFrame) -> DataFrame:
     )
 
 
+def _write_attempt(rows: DataFrame, folder: str, batch_id: int) -> None:
+    rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(f"{folder}/b={batch_id}/attempt={new_version_name()}")
+
+
+def read_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """A monitor's rows, each micro-batch from the last attempt at it."""
+    rows = spark.read.parquet(folder)
+    latest = rows.groupBy("b").agg(F.max("attempt").alias("attempt"))
+    return rows.join(latest, ["b", "attempt"], "left_semi").drop("b", "attempt")
+
+
 def preview_writer(out_dir: str, n: int = 10):
     """foreachBatch writer keeping the first ``n`` messages (lowest seq) of each micro-batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        first = batch.orderBy("seq").limit(n).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        first.write.mode("append").parquet(f"{out_dir}/preview/b={batch_id:09d}")
+        _write_attempt(batch.orderBy("seq").limit(n), f"{out_dir}/preview", batch_id)
 
     return write
 
@@ -37,8 +52,7 @@ def numbering_writer(out_dir: str):
     """foreachBatch writer numbering each processed record, that is each valid message, within its task."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        numbered = number_in_task(valid_messages(classify_messages(batch)).select("seq")).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        numbered.write.mode("append").parquet(f"{out_dir}/numbers/b={batch_id:09d}")
+        _write_attempt(number_in_task(valid_messages(classify_messages(batch)).select("seq")), f"{out_dir}/numbers", batch_id)
 
     return write
 
@@ -48,8 +62,7 @@ def counting_writer(out_dir: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         counted = classify_messages(batch).agg(F.count(F.when(F.col("reject_reason").isNull(), 1)).alias("n"), F.count("*").alias("read"))
-        counted.select(F.lit(batch_id).cast("long").alias("batch_id"), "n", "read").write.mode("append").parquet(
-            f"{out_dir}/batch_counts/b={batch_id:09d}")
+        _write_attempt(counted, f"{out_dir}/batch_counts", batch_id)
 
     return write
 

@@ -9,6 +9,7 @@ from cardwatch.operators import profile as P
 from cardwatch.operators import scoring as S
 from cardwatch.plans import jobs
 from cardwatch.session import run_dir
+from cardwatch.streaming import monitors
 from cardwatch.streaming import scoring as ST
 
 
@@ -66,3 +67,15 @@ def test_rewriting_a_micro_batch_changes_nothing(spark, data_root):
     assert ST.stream_anchors(spark, f"{folder}/out").count() == 0
     log = ST.ledger_log(spark, f"{folder}/out")
     assert L.compact_ledger(log).count() == 1
+
+
+def test_repeated_micro_batch_doubles_no_monitor_row(spark):
+    folder = run_dir(spark, "test_monitors")
+    # Made-up messages for the test.
+    batch = spark.createDataFrame([(seq, "{") for seq in range(12)] + [
+        (12, '{"card_id": 1, "member_id": 1, "amount": 1, "postcode": 1, "pos_id": 1, "transaction_dt": "01-01-2024 00:00:00"}')], "seq long, value string")
+    for name, writer, rows in (("preview", monitors.preview_writer(folder), 10), ("numbers", monitors.numbering_writer(folder), 1),
+                               ("batch_counts", monitors.counting_writer(folder), 1)):
+        for batch_id in (0, 1, 1):
+            writer(batch, batch_id)
+        assert [r["count"] for r in monitors.read_monitor(spark, f"{folder}/{name}").groupBy("batch_id").count().collect()] == [rows, rows]
