@@ -23,6 +23,7 @@ from cardwatch.operators import ledger as L
 from cardwatch.operators import profile as P
 from cardwatch.operators import reports as R
 from cardwatch.operators import rules as RU
+from cardwatch.operators.compromise import compromise_points as find_compromise_points
 from cardwatch.session import run_dir
 from cardwatch.sources.tables import publish, publish_and_read, read_table, spread
 
@@ -231,6 +232,11 @@ def card_velocity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.velocity_profile(L.ledger_backfill(t.history), locations(t.geo))
 
 
+def compromise_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postcodes whose visitors show fraud elsewhere within 30 days, against all postcodes."""
+    return find_compromise_points(history_ledger(spark, data_dir))
+
+
 def compact_ledger_log(spark: SparkSession, log_path: str, table_path: str) -> DataFrame:
     """Compact an append-only ledger log into one current row per key, in a new table version.
 
