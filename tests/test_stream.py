@@ -12,7 +12,7 @@ from cardwatch.operators import ledger as L
 from cardwatch.operators import limits as LI
 from cardwatch.operators import profile as P
 from cardwatch.plans.jobs import build_profile, inputs, publish_profile
-from cardwatch.plans.live import score_with_refreshes, score_with_rolling_limits
+from cardwatch.plans.live import score_with_refreshes, score_with_rolling_limits, with_new_rows
 from cardwatch.plans.replay import refresh_and_resume, run_batch_replay
 from cardwatch.session import run_dir
 from cardwatch.sources.messages import stream_source
@@ -166,15 +166,14 @@ def test_rolling_limits_equal_limits_from_the_whole_ledger(spark, data_root):
 
 def test_summary_of_new_rows_equals_a_full_rebuild(spark, data_root):
     d = f"{data_root}/sf0.001"
-    scored = run_batch_replay(spark, d).scored.persist()
+    folder, scored = run_dir(spark, "test_summary"), run_batch_replay(spark, d).scored
     history = L.collapse_history(inputs(spark, d).history).persist()
     summary = LI.recent_summary(history)
     refused = LI.refused_later(history, summary)
     bounds = [-1, *scored.approxQuantile("seq", [0.3, 0.7, 1.0], 0.0)]
     columns = ["card_id", "transaction_dt", "postcode", "latest_amount"]
     for lo, hi in zip(bounds, bounds[1:]):
-        after = LI.advance_summary(summary, refused, scored.where((F.col("seq") > lo) & (F.col("seq") <= hi)))
-        summary, refused = (x.persist() for x in after)
+        summary, refused = with_new_rows(summary, refused, scored.where((F.col("seq") > lo) & (F.col("seq") <= hi)), folder)
         whole = P.limits_and_latest(L.upsert_ledger(L.ledger_backfill(history), scored.where(F.col("seq") <= hi)))
         got, want = ({r.card_id: r for r in rows.withColumn("card_limit", P.truncated_limit()).collect()} for rows in (LI.limits_from_summary(summary), whole))
         assert got.keys() == want.keys()
