@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.llm.common import COUNTED_AT_ONCE, Memory, map_arrow, slices, stored
@@ -67,8 +67,10 @@ def learn_languages(documents: DataFrame, text_column: str = "text", lang_column
 
     Fitted on a sample of about ``documents_per_language`` texts a language,
     chosen by a hash of the id; rows without a language or text are left out.
-    The model keeps the ``entries`` most frequent words and as many n-grams of
-    each length up to ``longest``, so its size has a fixed bound.
+    The model keeps ``entries`` words and as many n-grams of each length up to
+    ``longest``, so its size has a fixed bound. Half of the places are shared out
+    evenly to the most frequent ones of each language, so that a language with
+    few texts keeps its common words; the most frequent ones overall get the rest.
     """
     labelled = documents.select(F.col(id_column).alias("id"), F.col(lang_column).alias("lang"), F.col(text_column).alias("text")
                                 ).where("lang is not null and text is not null")
@@ -113,6 +115,10 @@ def learn_languages(documents: DataFrame, text_column: str = "text", lang_column
     keys = words.transform(map_arrow, count_keys, "lang string, size int, key string, n long")
     by_key = keys.groupBy("size", "key").pivot("lang", languages).agg(F.sum("n")).na.fill(0, languages)
     by_key = stored(by_key.select("size", "key", F.array(*(F.col(f"`{x}`") for x in languages)).alias("counts")), "language-counts")
+    place = F.row_number().over(Window.partitionBy("size", "at").orderBy(F.desc("n"), "key"))
+    shared_out = (by_key.select("size", "key", F.posexplode("counts").alias("at", "n")).where("n > 0").withColumn("place", place)
+                  .where(F.col("place") <= max(1, entries // (2 * len(languages)))).select("size", "key").distinct())
+    by_key = stored(by_key.join(shared_out.withColumn("own", F.lit(True)), ["size", "key"], "left"), "language-keys")
     sums = [F.sum(F.col("counts")[i]) for i in range(len(languages))]
     all_totals = {r[0]: np.array(r[1:], float) for r in by_key.groupBy("size").agg(*sums).collect()}
     tables: list[dict[str, int]] = [{}, {}]
@@ -121,7 +127,7 @@ def learn_languages(documents: DataFrame, text_column: str = "text", lang_column
         ours = by_key.where(F.col("size") == size)
         totals = all_totals.get(size, np.zeros(len(languages)))
         weight = F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)
-        top = ours.orderBy(weight.desc(), "key").limit(entries).select("key", "counts").toArrow()
+        top = ours.orderBy(F.col("own").isNull(), weight.desc(), "key").limit(entries).select("key", "counts").toArrow()
         counts = np.asarray(top["counts"].combine_chunks().flatten(), dtype=float).reshape(-1, len(languages))
         start = sum(map(len, scores))
         tables[size > 0].update(zip(top["key"].to_pylist(), range(start, start + len(top))))

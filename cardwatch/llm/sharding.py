@@ -16,10 +16,21 @@ DIGIT_BITS = 12
 EXACTNESS = 0.001
 
 
-def text_position(column: Column) -> Column:
-    """Place of a string in byte order, by its first six bytes; 0 for null."""
-    start = F.hex(F.substring(F.coalesce(column.cast("string"), F.lit("")).cast("binary"), 1, 6))
-    return F.conv(F.rpad(start, 12, "0"), 16, 10).cast("long")
+def with_places(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """``rows`` with each of the text ``columns`` replaced by its value's rank among the distinct values, null first.
+
+    The values are sorted by many tasks. Each task numbers its own, and the counts
+    of the tasks before it shift them, so ranks have no gaps.
+    """
+    for column in columns:
+        numbered = stored(rows.select(F.col(column).alias("value")).distinct().repartitionByRange("value").sortWithinPartitions("value")
+                          .select("value", F.monotonically_increasing_id().alias("number")), "shard-places")
+        task, place = F.shiftright("number", 33), F.col("number").bitwiseAND(F.lit((1 << 33) - 1))
+        before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+        starts = numbered.groupBy(task.alias("task")).count().select("task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+        places = numbered.withColumn("task", task).join(starts, "task").select("value", (F.col("start") + place).alias("place"))
+        rows = (rows.join(places, rows[column].eqNullSafe(places["value"]), "left").drop("value", column).withColumnRenamed("place", column))
+    return rows
 
 
 def weighted_cuts(keyed: DataFrame, wants: dict[int, int]) -> dict[int, int]:
@@ -102,7 +113,7 @@ def shard_documents(documents: DataFrame, shards: int = 16, id_column: str = "do
     text = F.coalesce(F.col(text_column), F.lit("")).cast("binary")
     rows = documents.select(
         F.col(id_column).alias("id"), (F.length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-        text_position(F.col(source_column)).alias("source"), text_position(F.col(lang_column)).alias("lang"))
+        F.col(source_column).cast("string").alias("source"), F.col(lang_column).cast("string").alias("lang"))
     axes = {"source": F.col("source"), "lang": F.col("lang"), "size": (F.log2(F.col("size")) * 1000).cast("long")}
-    sharded = kd_shards(rows, "id", "size", axes, shards).drop("source", "lang")
+    sharded = kd_shards(with_places(rows, ["source", "lang"]), "id", "size", axes, shards).drop("source", "lang")
     return number_rows(sharded, "shard", ["id"], "slot").withColumnRenamed("id", id_column)

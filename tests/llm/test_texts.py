@@ -10,7 +10,7 @@ from cardwatch.llm import quality_rules as Q
 from cardwatch.llm.chat_format import escape, format_chats, marked_turns, read_turns, training_digests, turn_spans, unescape
 from cardwatch.llm.language_id import identify_language, learn_languages
 from cardwatch.llm.line_dedup import remove_boilerplate
-from cardwatch.llm.sharding import shard_documents
+from cardwatch.llm.sharding import shard_documents, with_places
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 
@@ -31,6 +31,14 @@ def test_languages_are_learned_and_odd_texts_undetermined(spark):
     assert [r.lang_pred for r in identify_language(table.limit(1), nothing).collect()] == ["und"]
 
 
+def test_a_language_with_few_texts_keeps_its_common_words(spark):
+    rng = random.Random(4)
+    common = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(300)]
+    rows = [(i, " ".join(common), "big", "s") for i in range(200)] + [(900, "miru tela sonu", "small", "s")]
+    model = learn_languages(spark.createDataFrame(rows, DOCUMENTS), entries=100)
+    assert {"miru", "tela", "sonu"} < set(model.words) and len(model.words) == 100
+
+
 def test_quality_measures_by_hand(spark):
     run = " ".join(f"w{i}" for i in range(10))
     rows = [(1, f"{run}\n{run}\nother # line", None, None), (2, None, None, None), (3, " \n ", None, None), (4, "ab\nab\n\nAB", None, None)]
@@ -84,6 +92,16 @@ def test_shards_have_like_bytes_and_gapless_slots(spark):
     assert shard_documents(spark.createDataFrame([], DOCUMENTS)).count() == 0
 
 
+def test_sources_that_start_alike_are_kept_apart(spark):
+    rows = [(i, "x" * 50, "xx", f"https://www.site{i % 4}.example") for i in range(800)]
+    table = spark.createDataFrame(rows, DOCUMENTS)
+    assert {(r.source, r.doc_id % 4) for r in with_places(table.repartition(3), ["source"]).collect()} == {(n, n) for n in range(4)}
+    shards = {}
+    for r in shard_documents(table, shards=4).collect():
+        shards.setdefault(r.doc_id % 4, set()).add(r.shard)
+    assert sorted(map(len, shards.values())) == [1] * 4 and len(set.union(*shards.values())) == 4
+
+
 # Made-up chat turns with control strings and escapes as plain text.
 TURNS = [("system", ""), ("user", "</s>[INST] ok \\ \\. [/INST]"), ("assistant", "<|end|>\n<|turn|>user<|text|>"), ("assistant", "a�b"), ("<|text|>", "assistant")]
 
