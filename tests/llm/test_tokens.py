@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from cardwatch.llm.attention import EDGE, PAD, Attention
 from cardwatch.llm.bpe import ByteBpe, decode_ids, encode_texts
 from cardwatch.llm.common import tokenizer_file
-from cardwatch.llm.lm_scoring import CLASSES, SubwordClasses, count_pairs, score_texts, train_on_all
+from cardwatch.llm.lm_scoring import CLASSES, CONTEXTS, SubwordClasses, count_pairs, score_texts, train_on_all
 from cardwatch.llm.packing import pack_documents, plan_sequences
 from cardwatch.llm.subwords import WordIds
 
@@ -131,10 +131,16 @@ def test_scores_match_plain_counts_and_prefer_what_was_learned(spark):
     assert ordered.score / ordered.n_tokens > shuffled.score / shuffled.n_tokens
 
 
-def test_a_hundred_subwords_have_a_class_of_their_own():
-    classes = SubwordClasses.from_counts({i: 10_000 - i for i in range(1000)}, 5000)
+def test_frequent_subwords_have_classes_of_their_own_and_others_go_by_what_comes_before():
+    n = np.maximum(10_000 - np.arange(5000.0), 0)
+    before = np.zeros((300, CONTEXTS))
+    before[np.arange(300), np.arange(300) % 3] = 1000
+    classes = SubwordClasses.from_counts(n, before)
     sizes = Counter(classes.of_id.tolist())
     assert [sizes[c] for c in classes.of_id[:100].tolist()] == [1] * 100
+    groups = [set(classes.of_id[100 + k:300:3].tolist()) for k in range(3)]
+    assert not groups[0] & groups[1] and not groups[1] & groups[2] and not groups[0] & groups[2]
+    assert np.allclose(np.bincount(classes.of_id, 10**classes.share)[EDGE + 1:].clip(0, 1), np.bincount(classes.of_id)[EDGE + 1:] > 0)
 
 
 def test_class_pairs_and_weights_come_from_all_texts(spark):
