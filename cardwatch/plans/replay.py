@@ -32,6 +32,7 @@ from cardwatch.operators import rules as RU
 from cardwatch.operators import scoring as S
 from cardwatch.plans.jobs import inputs, publish_profile
 from cardwatch.session import run_dir
+from cardwatch.sources.ledger_table import LedgerTable
 from cardwatch.sources.tables import publish_and_read
 
 # Rows of one card above which the card is split into chunks folded in parallel.
@@ -218,9 +219,15 @@ class ReplayJob:
         self.keeps_ledger = keeps_ledger
         self.folder = run_dir(spark, "batch_replay")
 
+    @cached_property
+    def ledger_table(self) -> LedgerTable:
+        return LedgerTable(self.spark, f"{self.folder}/ledger")
+
     @cached_property
     def keyed_history(self) -> DataFrame:
-        return publish_and_read(L.ledger_backfill(self.tables.history), f"{self.folder}/keyed_history")
+        """The ledger's rows from history, stored before any scored row."""
+        backfill = L.history_ledger_rows(L.ledger_backfill(self.tables.history))
+        return self.ledger_table.merge(backfill).where("source = 'history'")
 
     @cached_property
     def profile(self) -> DataFrame:
@@ -268,7 +275,8 @@ class ReplayJob:
     @cached_property
     def ledger(self) -> DataFrame:
         """History and scored rows, the first write of a key winning."""
-        return publish_and_read(L.upsert_ledger(self.keyed_history, self.scored), f"{self.folder}/ledger")
+        self.keyed_history
+        return self.ledger_table.merge(L.scored_ledger_rows(self.scored))
 
     @cached_property
     def refreshed_profile(self) -> DataFrame:
