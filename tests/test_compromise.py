@@ -1,8 +1,10 @@
 """Compromise points against a plain loop over all pairs of a card's rows."""
 
+import re
+
 import pytest
 
-from cardwatch.operators.compromise import FOLLOW_SECONDS
+from cardwatch.operators.compromise import FOLLOW_SECONDS, compromise_points as find_points
 from cardwatch.plans.jobs import compromise_points, history_ledger
 
 from plain_scoring import epoch
@@ -29,3 +31,12 @@ def test_points_equal_a_plain_loop(spark, data_root, folder):
         hit = len(followed.get(place, ()))
         assert got[place][:2] == (len(cards), hit)
         assert got[place][2] == (pytest.approx(hit / len(cards) / base) if base else None)
+
+
+def test_a_busy_card_is_not_read_again_for_each_visit(spark):
+    # Made-up visits: fraud elsewhere follows the first at the last second that counts, the second one second too late.
+    rows = [("1", "A", "01-01-2024 00:00:10", "GENUINE"), ("1", "C", "01-01-2024 00:00:09", "GENUINE"), ("1", "B", "31-01-2024 00:00:10", "FRAUD")]
+    points = find_points(spark.createDataFrame(rows, "card_id string, postcode string, transaction_dt string, status string"))
+    assert {r.postcode: r.followed_cards for r in points.collect()} == {"A": 1, "C": 0}
+    frames = re.findall(r"specifiedwindowframe\(RangeFrame, ([^,]+),", points._jdf.queryExecution().optimizedPlan().toString())
+    assert frames and set(frames) == {"unboundedpreceding$()"}
