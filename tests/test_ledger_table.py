@@ -55,5 +55,15 @@ def test_the_stored_side_of_a_merge_is_not_shuffled(spark, scratch):
     table.merge(history)
     plan = table.unseen(scored)._jdf.queryExecution().executedPlan().toString()
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
-    # The two exchanges are those of the arriving rows: one brings a key's rows together, one deals them to the buckets.
-    assert "Bucketed: true" in scan and plan.count("Exchange") == 2
+    # The only exchange is that of the arriving rows: it deals them to the buckets and so brings a key's rows together.
+    assert "Bucketed: true" in scan and plan.count("Exchange") == 1
+
+
+def test_history_enters_a_ledger_with_one_shuffle(spark, scratch):
+    table = LedgerTable(spark, f"{scratch}/ledger", buckets=4)
+    rows = [("c", "m", 0.0, "1", 1, "t", "FRAUD"), ("c", "m", -0.0, "2", 2, "t", "GENUINE"), ("c", "m", 1.0, "1", 1, None, None)]
+    history = L.history_ledger_rows(L.ledger_backfill(spark.createDataFrame(rows, HISTORY), buckets=4))
+    plan = table.unseen(history, dealt=True)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    kept = {(r.amount, r.postcode, r.status) for r in table.merge(history, dealt=True).collect()}
+    assert kept == {(0.0, "2", "GENUINE"), (1.0, "1", None)}
