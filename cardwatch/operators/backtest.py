@@ -50,22 +50,23 @@ def past_moments(timed: DataFrame, n: int) -> DataFrame:
     """
     accepted = F.col("status").isNotNull() & (F.col("status") != FRAUD)
     amount = F.when(accepted, F.col("amount"))
+    # As a struct a missing card equals itself in a plain join, and the seconds are computed once for both sides of it.
+    card = F.struct("card_id").alias("card")
     moment = F.struct(
         "at", "rows", "n", F.coalesce("mean", F.lit(0.0)).alias("mean"), F.coalesce("spread", F.lit(0.0)).alias("spread"), "latest")
-    seconds = timed.groupBy("card_id", "at").agg(
+    seconds = timed.groupBy(card, "at").agg(
         F.count(F.when(accepted, 1)).alias("rows"), F.count(amount).alias("n"), F.avg(amount).alias("mean"),
         (F.var_pop(amount) * F.count(amount)).alias("spread"),
         F.max(F.when(accepted, F.struct("amount", "postcode"))).alias("latest"),
-    ).select("card_id", "at", F.expr(f"at div {DAY_SECONDS}").alias("day"), F.when(F.col("rows") > 0, F.array(moment)).alias("moments"))
+    ).select("card", "at", F.expr(f"at div {DAY_SECONDS}").alias("day"), F.when(F.col("rows") > 0, F.array(moment)).alias("moments")).where("day is not null")
 
-    within = _newest_before(seconds, ["card_id", "day"], "at", n)
-    days = within.groupBy("card_id", "day").agg(F.max_by("upto", F.when(F.col("upto").isNotNull(), F.col("at"))).alias("moments"))
-    carried = _newest_before(days, ["card_id"], "day", n).select(
-        F.col("card_id").alias("_card"), F.col("day").alias("_day"), F.col("before").alias("carried"))
-    joined = within.join(carried, F.col("card_id").eqNullSafe(F.col("_card")) & (F.col("day") == F.col("_day")))
+    within = _newest_before(seconds, ["card", "day"], "at", n)
+    days = within.groupBy("card", "day").agg(F.max_by("upto", F.when(F.col("upto").isNotNull(), F.col("at"))).alias("moments"))
+    carried = _newest_before(days, ["card"], "day", n).select("card", "day", F.col("before").alias("carried"))
+    joined = within.join(carried, ["card", "day"])
     past = F.when(F.col("before").isNull(), F.col("carried")).when(F.col("carried").isNull(), F.col("before")).otherwise(
         _newest(F.concat("carried", "before"), n))
-    return joined.select("card_id", "at", past.alias("past")).where("past is not null")
+    return joined.select("card.card_id", "at", past.alias("past")).where("past is not null")
 
 
 def _amount_stats(past: Column, rules: Rules) -> Column:
