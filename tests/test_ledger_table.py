@@ -1,10 +1,12 @@
 """A ledger in buckets: merges append, old files stay, and only arriving rows are shuffled. All rows are made up."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
 from cardwatch.operators import ledger as L
+from cardwatch.plans.replay import ReplayJob
 from cardwatch.sources.ledger_table import LedgerTable
 
 HISTORY = "card_id string, member_id string, amount double, postcode string, pos_id long, transaction_dt string, status string"
@@ -67,3 +69,9 @@ def test_history_enters_a_ledger_with_one_shuffle(spark, scratch):
     assert plan.count("Exchange") == 1
     kept = {(r.amount, r.postcode, r.status) for r in table.merge(history, dealt=True).collect()}
     assert kept == {(0.0, "2", "GENUINE"), (1.0, "1", None)}
+
+
+def test_buckets_stay_small_enough_to_sort_in_memory(spark, data_root):
+    job = ReplayJob(spark, f"{data_root}/sf0.001")
+    job.tables = SimpleNamespace(history=spark.range(7_000_000), messages=spark.range(1_100_000))
+    assert 8_100_000 / job.ledger_table.buckets <= 250_000
