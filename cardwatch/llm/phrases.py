@@ -83,6 +83,16 @@ def code_words(documents: DataFrame, lang_column: str, text_column: str) -> Data
     return texts.transform(map_arrow, run, CODED)
 
 
+def count_words(entries: DataFrame, min_count: int) -> DataFrame:
+    """(lang, word, n, places) from the chunks' dictionaries.
+
+    ``places`` says which chunks hold a word and under which code, for words
+    found ``min_count`` times or more; for rarer ones it is null.
+    """
+    counted = entries.groupBy("lang", "word").agg(F.sum("n").alias("n"), F.collect_list(F.struct("chunk", "code")).alias("places"))
+    return counted.withColumn("places", F.when(F.col("n") >= min_count, F.col("places")))
+
+
 def count_grams(chunks: DataFrame, lengths: tuple[int, ...], shards: int, min_count: int, pairs: bytes | None = None) -> DataFrame:
     """(ids, n) of every n-gram of these lengths found ``min_count`` times or more; with ``table`` rows for pairs.
 
@@ -205,13 +215,13 @@ def mine_phrases(documents: DataFrame, text_column: str = "text", lang_column: s
     """
     coded = stored(code_words(documents, lang_column, text_column), "coded-words")
     entries = coded.where("codes is null").drop("codes")
-    by_word = stored(entries.groupBy("lang", "word").agg(F.sum("n").alias("n")), "word-counts")
+    by_word = stored(count_words(entries, min_count), "word-counts")
     sizes = by_word.groupBy("lang").agg(F.sum("n").alias("n"))
     total = by_word.agg(F.sum("n")).first()[0] or 0
     shards = min(2**QUOTIENT_BITS, 2 ** max(0, (total // GRAMS_PER_SHARD).bit_length()))
     words = stored(number_rows(by_word.where(F.col("n") >= min_count).withColumn("all", F.lit(0)), "all", ["lang", "word"], "id")
-                   .select("lang", "word", "n", (F.col("id") + 1).alias("id")), "frequent-words")
-    known = entries.join(words.drop("n"), ["lang", "word"]).groupBy("chunk").agg(F.collect_list(F.struct("code", "id")).alias("known"))
+                   .select("lang", "word", "n", "places", (F.col("id") + 1).alias("id")), "frequent-words")
+    known = words.select("id", F.inline("places")).groupBy("chunk").agg(F.collect_list(F.struct("code", "id")).alias("known"))
     chunks = stored(coded.where("codes is not null").select("chunk", "codes", "n").join(known, "chunk").select("codes", "n", "known"), "coded-chunks")
 
     pairs = stored(count_grams(chunks, (2,), shards, min_count), "word-pairs")

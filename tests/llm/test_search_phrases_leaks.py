@@ -107,6 +107,15 @@ def test_phrases_equal_counting_by_hand(spark, monkeypatch):
     assert mine_phrases(table.where("doc_id = 900")).collect() == []
 
 
+def test_frequent_words_know_their_chunks_without_a_join(spark):
+    entries = spark.createDataFrame([(1, "en", b"a", 1, 2), (2, "en", b"a", 5, 3), (2, "de", b"a", 4, 4), (2, "en", b"b", 6, 4)],
+                                    "chunk long, lang string, word binary, code int, n long")
+    counted = phrases.count_words(entries, min_count=5)
+    found = {(r.lang, bytes(r.word)): (r.n, r.places and sorted(map(tuple, r.places))) for r in counted.collect()}
+    assert found == {("en", b"a"): (5, [(1, 1), (2, 5)]), ("de", b"a"): (4, None), ("en", b"b"): (4, None)}
+    assert "Join" not in counted._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_quotient_filters_lose_nothing_and_merge():
     rng = np.random.default_rng(4)
     for length in (2, 3, 4):
