@@ -7,6 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from cardwatch.config import Rules
 from cardwatch.functions.geo import locations
 from cardwatch.operators import ledger as L
 from cardwatch.operators import limits as LI
@@ -190,3 +191,23 @@ def test_numbering_restarts_per_task(spark):
         by_task.setdefault(r.task, []).append(r.txn_no)
     assert all(sorted(v) == list(range(1, len(v) + 1)) for v in by_task.values())
     assert sum(len(v) for v in by_task.values()) == 100
+
+
+def test_limits_need_no_shuffle_of_the_summary(spark, scratch):
+    rows = [("101", float(i), "1", f"{i:02d}-01-2024 00:00:00", "GENUINE") for i in range(1, 15)]
+    ledger = spark.createDataFrame(rows, "card_id string, amount double, postcode string, transaction_dt string, status string")
+    LI.recent_summary(ledger).write.parquet(f"{scratch}/summary")
+    limits = LI.limits_from_summary(spark.read.parquet(f"{scratch}/summary"))
+    assert "Exchange" not in limits._jdf.queryExecution().executedPlan().toString()
+    assert [(r.average, r.latest_amount) for r in limits.collect()] == [(9.5, 14.0)]
+
+
+def test_summaries_with_a_common_time_merge(spark):
+    rows = [("101", amount, "1", f"{day:02d}-01-2024 00:00:00" if day else "?", "GENUINE")
+            for day, amount in ((1, 5.0), (2, 1.0), (2, 4.0), (2, None), (3, 9.0), (3, 2.0), (0, 7.0), (0, 8.0))]
+    columns = "card_id string, amount double, postcode string, transaction_dt string, status string"
+    rules = Rules(recent_n=4)
+    parts = [LI.recent_summary(spark.createDataFrame(part, columns), rules) for part in (rows[::2], rows[1::2], rows)]
+    merged, whole = (LI.limits_from_summary(s, rules).first() for s in (LI.merge_summaries(*parts[:2], rules), parts[2]))
+    assert merged[4:] == whole[4:]
+    assert merged[1:4] == pytest.approx(whole[1:4])
