@@ -19,7 +19,7 @@ from cardwatch.session import run_dir
 from cardwatch.sources.messages import stream_source
 from cardwatch.streaming import monitors
 from cardwatch.streaming import scoring as ST
-from cardwatch.streaming.cards import publish_cards, saved_cards
+from cardwatch.streaming.cards import card_updates, publish_cards, saved_cards
 
 from plain_scoring import decode, epoch, haversine
 
@@ -193,6 +193,16 @@ def test_numbering_restarts_per_task(spark):
     assert sum(len(v) for v in by_task.values()) == 100
 
 
+def test_each_message_is_decoded_once(spark, scratch):
+    card = spark.createDataFrame([("101", 1, 1, "1", "x", None)], "card_id string, card_limit long, score int, anchor_postcode string, anchor_dt string, anchor_ts timestamp")
+    places = spark.createDataFrame([("1", 0.0, 0.0)], "postcode string, lat double, lon double")
+    spark.createDataFrame([(1, "{}")], "seq long, value string").write.parquet(f"{scratch}/messages")
+    publish_cards(card, f"{scratch}/cards", order=0)
+    source = stream_source(spark, f"{scratch}/messages")
+    plan = ST.scoring_plan(source, card_updates(spark, f"{scratch}/cards"), places)
+    assert plan._jdf.queryExecution().analyzed().toString().count("try_parse_json") == 1
+
+
 def test_limits_need_no_shuffle_of_the_summary(spark, scratch):
     rows = [("101", float(i), "1", f"{i:02d}-01-2024 00:00:00", "GENUINE") for i in range(1, 15)]
     ledger = spark.createDataFrame(rows, "card_id string, amount double, postcode string, transaction_dt string, status string")
