@@ -2,6 +2,8 @@ import json
 import random
 import time
 
+from pyspark.sql import functions as F
+
 from cardwatch.functions.decode import classify_messages, valid_messages
 from cardwatch.functions.timeparse import parse_day_first
 from cardwatch.operators import rules as RU
@@ -126,3 +128,18 @@ def test_cards_without_a_score_are_unknown(spark):
     unknown = RU.unknown_cards(valid, lookup_df(spark, cards)).collect()
     assert sorted((r.seq, r.card_id, r.status, r.reason) for r in unknown) == [
         (1, "102", "FRAUD", "unknown_card"), (2, "999", "FRAUD", "unknown_card"), (3, "102", "FRAUD", "unknown_card")]
+
+
+def test_rows_joined_by_card_are_folded_without_another_shuffle(spark):
+    cards, messages = fixture_case()
+    places = F.broadcast(spark.createDataFrame(GEO, "postcode string, lat double, lon double"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        valid = valid_messages(classify_messages(spark.createDataFrame(messages, "seq long, value string")))
+        scored = S.score_in_order(S.fold_input(S.scoring_rows(valid, lookup_df(spark, cards), places), places))
+        plan = scored._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 2
+        assert {r.seq: r.status for r in scored.collect()} == {s: want for s, *_, want in SEQUENCE}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
