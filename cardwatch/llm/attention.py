@@ -40,9 +40,8 @@ class Attention:
         score *= np.float32(self.width**-0.5)
         score += self.future
         score += hidden
-        score -= score.max(axis=2, keepdims=True)
         np.exp(score, out=score)
-        score /= score.sum(axis=2, keepdims=True)
+        score /= score @ np.ones((self.context, 1), np.float32)
         seen = (score @ value).reshape(-1, self.width)
         logit = seen @ w["out"]
         logit += w["next"][late.ravel()]
@@ -83,14 +82,13 @@ class Attention:
         """Mean negative log probability of targets that are not PAD, and its gradient for every weight."""
         f, w = self._forward(x), self.weights
         wanted, counted = target.ravel(), target.ravel() != PAD
-        p = f["logit"]
-        p -= p.max(axis=1, keepdims=True)
+        p, places = f["logit"], np.arange(len(wanted))
         np.exp(p, out=p)
-        p /= p.sum(axis=1, keepdims=True)
-        places = np.arange(len(p))
-        loss = -np.log(np.maximum(p[places, wanted][counted], 1e-30)).mean()
-        p[places, wanted] -= 1
-        p *= (counted / max(1, counted.sum())).astype(p.dtype)[:, None]
+        total = p @ np.ones(self.classes, np.float32)
+        loss = -np.log(np.maximum((p[places, wanted] / total)[counted], 1e-30)).mean()
+        weight = (counted / max(1, counted.sum())).astype(p.dtype)
+        p *= (weight / total)[:, None]
+        p[places, wanted] -= weight
         seen = (p @ w["out"].T).reshape(f["query"].shape)
         share = seen @ f["value"].transpose(0, 2, 1)
         share -= (share * f["share"]).sum(axis=2, keepdims=True)
@@ -101,7 +99,7 @@ class Attention:
         return float(loss), {
             "query": self._sums(late, query.reshape(-1, self.width)), "query_at": query.sum(axis=0),
             "key": keys_values[:, :self.width], "key_at": key.sum(axis=0), "value": keys_values[:, self.width:],
-            "out": f["seen"].T @ p, "next": self._sums(late, p)}
+            "out": f["seen"].T @ p, "next": np.eye(self.classes, dtype=p.dtype)[late].T @ p}
 
     def start_from(self, pairs: np.ndarray) -> None:
         """Predict from the last class alone, by how often each class (column) follows each class (row)."""
