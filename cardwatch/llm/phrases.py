@@ -23,15 +23,18 @@ ENDS = b".,;:!?\n\x0b\x0c\r"
 END = b"."
 TO_PIECES = bytes(END[0] if c in ENDS else c for c in bytes(range(256)).lower())
 SPACED_END = b" . "
-# Words coded together with one dictionary, and n-grams counted together.
+# Words coded together with one dictionary, those in one row of a chunk, and n-grams counted together.
 CHUNK_WORDS = 4_000_000
+PIECE_WORDS = 100_000
 GRAMS_AT_ONCE = 1_000_000
 # N-grams that a merging task holds, about.
 GRAMS_PER_SHARD = 4_000_000
 # A table of 2 ** TABLE_BITS bits tells which pairs of words may be frequent.
 TABLE_BITS = 26
 UNKNOWN_LANGUAGE = "und"
-CODED = "chunk long, lang string, codes binary, word binary, code int, n long"
+CODED = "chunk long, piece int, lang string, codes binary, word binary, code int, n long"
+# Dictionary entries handed on together.
+ENTRIES_AT_ONCE = 50_000
 
 
 def tokens(text: bytes) -> Iterator[list[bytes]]:
@@ -42,8 +45,9 @@ def tokens(text: bytes) -> Iterator[list[bytes]]:
 def code_words(documents: DataFrame, lang_column: str, text_column: str) -> DataFrame:
     """Texts as numbers, in chunks of one language, each with a dictionary of its own.
 
-    A chunk is one row with ``codes`` and a row per distinct word with its code
-    and count. Code 0 ends a piece.
+    A chunk has a row per distinct word with its code and count, and numbered
+    rows of ``codes``, each with ``PIECE_WORDS`` codes and the three that follow.
+    Code 0 ends a piece of text.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = count(TaskContext.get().partitionId() << 32)
@@ -55,12 +59,15 @@ def code_words(documents: DataFrame, lang_column: str, text_column: str) -> Data
             for lang, known in words.items():
                 chunk, coded = next(chunks), np.concatenate(codes[lang])
                 n = np.bincount(coded, minlength=len(known))
-                none = pa.nulls(len(known), pa.binary())
-                columns = {"chunk": pa.array(np.full(len(known), chunk)), "lang": pa.array([lang] * len(known), pa.string()), "codes": none,
+                columns = {"chunk": pa.array(np.full(len(known), chunk)), "piece": pa.nulls(len(known), pa.int32()),
+                           "lang": pa.array([lang] * len(known), pa.string()), "codes": pa.nulls(len(known), pa.binary()),
                            "word": pa.array(known, pa.binary()), "code": pa.array(known.values(), pa.int32()), "n": pa.array(n)}
-                yield pa.RecordBatch.from_pydict(columns).slice(1)
-                yield pa.RecordBatch.from_pydict({"chunk": [chunk], "lang": [lang], "codes": pa.array([pa.compress(coded, "zstd", asbytes=True)], pa.binary()),
-                                                  "word": pa.nulls(1, pa.binary()), "code": pa.nulls(1, pa.int32()), "n": pa.array([len(coded)])})
+                yield from slices([pa.RecordBatch.from_pydict(columns).slice(1)], ENTRIES_AT_ONCE)
+                for piece, at in enumerate(range(0, len(coded), PIECE_WORDS)):
+                    part = coded[at:at + PIECE_WORDS + 3]
+                    yield pa.RecordBatch.from_pydict({
+                        "chunk": [chunk], "piece": pa.array([piece], pa.int32()), "lang": [lang], "codes": pa.array([pa.compress(part, "zstd", asbytes=True)], pa.binary()),
+                        "word": pa.nulls(1, pa.binary()), "code": pa.nulls(1, pa.int32()), "n": pa.array([len(part)])})
             words.clear()
             codes.clear()
 
@@ -93,7 +100,42 @@ def count_words(entries: DataFrame, min_count: int) -> DataFrame:
     return counted.withColumn("places", F.when(F.col("n") >= min_count, F.col("places")))
 
 
-def count_grams(chunks: DataFrame, lengths: tuple[int, ...], shards: int, min_count: int, pairs: bytes | None = None) -> DataFrame:
+def number_words(coded: DataFrame, words: DataFrame) -> DataFrame:
+    """The chunks' pieces as (ids, n) with the id of each frequent word, 0 for any other.
+
+    ``words`` has an id and the places of each frequent word. A chunk's dictionary
+    and pieces meet in one task as sorted rows, so that none is ever one large row.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, ids = None, np.zeros(0, np.uint32)
+
+        def place_for(codes: np.ndarray) -> None:
+            ids.resize(max(len(ids), int(codes.max()) + 1), refcheck=False)
+
+        for batch in slices(batches, ENTRIES_AT_ONCE):
+            chunk, is_entry = np.asarray(batch["chunk"]), np.asarray(batch["piece"].is_null())
+            changes = np.flatnonzero((chunk[1:] != chunk[:-1]) | (is_entry[1:] != is_entry[:-1])) + 1
+            for start, stop in zip([0, *changes], [*changes, len(chunk)]):
+                rows = batch.slice(start, stop - start)
+                if chunk[start] != at:
+                    at, ids = chunk[start], np.zeros(0, np.uint32)
+                if is_entry[start]:
+                    codes = np.asarray(rows["code"])
+                    place_for(codes)
+                    ids[codes] = np.asarray(rows["id"])
+                    continue
+                for packed, n in zip(rows["codes"], rows["n"].to_pylist()):
+                    codes = np.frombuffer(pa.decompress(packed.as_buffer(), 4 * n, "zstd"), np.int32)
+                    place_for(codes)
+                    yield pa.RecordBatch.from_pydict({"ids": pa.array([pa.compress(ids[codes], "zstd", asbytes=True)], pa.binary()), "n": pa.array([n])})
+
+    entries = words.select("id", F.inline("places"))
+    pieces = coded.where("piece is not null").select("chunk", "piece", "codes", "n")
+    dealt = pieces.unionByName(entries, allowMissingColumns=True).repartition("chunk").sortWithinPartitions("chunk", F.asc_nulls_first("piece"))
+    return dealt.transform(map_arrow, run, "ids binary, n long")
+
+
+def count_grams(pieces: DataFrame, lengths: tuple[int, ...], shards: int, min_count: int, pairs: bytes | None = None) -> DataFrame:
     """(ids, n) of every n-gram of these lengths found ``min_count`` times or more; with ``table`` rows for pairs.
 
     Each task counts its n-grams in quotient filters; those of one range of
@@ -101,7 +143,7 @@ def count_grams(chunks: DataFrame, lengths: tuple[int, ...], shards: int, min_co
     pairs, n-grams with a pair that is surely rare are left out early: they
     cannot be frequent themselves.
     """
-    table = None if pairs is None else chunks.sparkSession.sparkContext.broadcast(pairs)
+    table = None if pairs is None else pieces.sparkSession.sparkContext.broadcast(pairs)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {n: [] for n in lengths}
@@ -114,28 +156,22 @@ def count_grams(chunks: DataFrame, lengths: tuple[int, ...], shards: int, min_co
                                                "filter": pa.array([f for _, f in made], pa.binary())})
 
         for batch in batches:
-            for row in range(batch.num_rows):
-                size, packed, known = (batch[c][row] for c in ("n", "codes", "known"))
-                codes = np.frombuffer(pa.decompress(packed.as_buffer(), 4 * size.as_py(), "zstd"), np.int32)
-                code, word = (np.asarray(x) for x in known.values.flatten())
-                ids = np.zeros(codes.max() + 1, np.uint64)
-                ids[code] = word
-                # Stretches overlap by three words, and an n-gram belongs to the stretch it starts in.
-                for at in range(0, len(codes), GRAMS_AT_ONCE):
-                    w = ids[codes[at:at + GRAMS_AT_ONCE + 3]]
-                    pair = w[:-1] << np.uint64(32) | w[1:]
-                    usable = (w[:-1] > 0) & (w[1:] > 0)
-                    if table is not None:
-                        usable[usable] = _in_table(table.value, pair[usable])
-                    for length in lengths:
-                        starts = np.flatnonzero(reduce(np.logical_and, (usable[k:len(usable) - length + 2 + k] for k in range(length - 1))))
-                        starts = starts[starts < GRAMS_AT_ONCE]
-                        rest = np.zeros(len(starts), np.uint64)
-                        for k in range(2, length):
-                            rest |= w[starts + k] << np.uint64(32 * (3 - k))
-                        held[length].append((pair[starts], rest))
-                        if sum(len(a) for a, _ in held[length]) >= GRAMS_AT_ONCE:
-                            yield filters(length)
+            for packed, size in zip(batch["ids"], batch["n"].to_pylist()):
+                # Pieces overlap by three words, and an n-gram belongs to the piece it starts in.
+                w = np.frombuffer(pa.decompress(packed.as_buffer(), 4 * size, "zstd"), np.uint32).astype(np.uint64)
+                pair = w[:-1] << np.uint64(32) | w[1:]
+                usable = (w[:-1] > 0) & (w[1:] > 0)
+                if table is not None:
+                    usable[usable] = _in_table(table.value, pair[usable])
+                for length in lengths:
+                    starts = np.flatnonzero(reduce(np.logical_and, (usable[k:max(0, len(usable) - length + 2 + k)] for k in range(length - 1))))
+                    starts = starts[starts < PIECE_WORDS]
+                    rest = np.zeros(len(starts), np.uint64)
+                    for k in range(2, length):
+                        rest |= w[starts + k] << np.uint64(32 * (3 - k))
+                    held[length].append((pair[starts], rest))
+                    if sum(len(a) for a, _ in held[length]) >= GRAMS_AT_ONCE:
+                        yield filters(length)
         for length in lengths:
             yield filters(length)
 
@@ -163,7 +199,7 @@ def count_grams(chunks: DataFrame, lengths: tuple[int, ...], shards: int, min_co
         if parts:
             yield counted()
 
-    filters = chunks.transform(map_arrow, build, "length int, shard int, filter binary")
+    filters = pieces.transform(map_arrow, build, "length int, shard int, filter binary")
     dealt = filters.repartition(shards * len(lengths), "length", "shard").sortWithinPartitions("length", "shard")
     return dealt.transform(map_arrow, merge, "ids array<long>, n long, shard int, bits binary")
 
@@ -214,18 +250,17 @@ def mine_phrases(documents: DataFrame, text_column: str = "text", lang_column: s
     texts have no words; repeated rows count each; an empty table gives no rows.
     """
     coded = stored(code_words(documents, lang_column, text_column), "coded-words")
-    entries = coded.where("codes is null").drop("codes")
+    entries = coded.where("piece is null").drop("piece", "codes")
     by_word = stored(count_words(entries, min_count), "word-counts")
     sizes = by_word.groupBy("lang").agg(F.sum("n").alias("n"))
     total = by_word.agg(F.sum("n")).first()[0] or 0
     shards = min(2**QUOTIENT_BITS, 2 ** max(0, (total // GRAMS_PER_SHARD).bit_length()))
     words = stored(number_rows(by_word.where(F.col("n") >= min_count).withColumn("all", F.lit(0)), "all", ["lang", "word"], "id")
                    .select("lang", "word", "n", "places", (F.col("id") + 1).alias("id")), "frequent-words")
-    known = words.select("id", F.inline("places")).groupBy("chunk").agg(F.collect_list(F.struct("code", "id")).alias("known"))
-    chunks = stored(coded.where("codes is not null").select("chunk", "codes", "n").join(known, "chunk").select("codes", "n", "known"), "coded-chunks")
+    pieces = stored(number_words(coded, words), "numbered-words")
 
-    pairs = stored(count_grams(chunks, (2,), shards, min_count), "word-pairs")
-    longer = stored(count_grams(chunks, (3, 4), shards, min_count, _pair_table(pairs, shards)), "longer-phrases")
+    pairs = stored(count_grams(pieces, (2,), shards, min_count), "word-pairs")
+    longer = stored(count_grams(pieces, (3, 4), shards, min_count, _pair_table(pairs, shards)), "longer-phrases")
     grams = pairs.unionByName(longer).where("ids is not null").select("ids", "n")
     counts = grams.unionByName(words.select(F.array("id").alias("ids"), "n"))
 

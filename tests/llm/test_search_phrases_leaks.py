@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,6 +99,7 @@ def phrases_by_hand(rows, min_count, cover, top):
 def test_phrases_equal_counting_by_hand(spark, monkeypatch):
     monkeypatch.setattr(phrases, "GRAMS_AT_ONCE", 501)
     monkeypatch.setattr(phrases, "CHUNK_WORDS", 2000)
+    monkeypatch.setattr(phrases, "PIECE_WORDS", 301)
     monkeypatch.setattr(phrases, "GRAMS_PER_SHARD", 3000)
     rows = made_up_texts(400, 3)
     table = spark.createDataFrame(rows, TEXTS).withColumn("n", F.lit("x")).repartition(3)
@@ -116,6 +118,19 @@ def test_frequent_words_know_their_chunks_without_a_join(spark):
     assert "Join" not in counted._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_a_chunk_of_words_is_never_one_large_row(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "PIECE_WORDS", 10)
+    table = spark.createDataFrame([(" ".join(f"w{i % 7}" for i in range(95)), "en")], "text string, lang string")
+    coded = phrases.code_words(table, "lang", "text").cache()
+    assert [r.n for r in coded.where("codes is not null").orderBy("piece").collect()] == [13] * 9 + [6]
+    places = coded.where("word is not null").groupBy("word").agg(F.collect_list(F.struct("chunk", "code")).alias("places"))
+    words = places.withColumn("id", F.substring(F.col("word").cast("string"), 2, 1).cast("long") + 1)
+    numbered = phrases.number_words(coded, words).collect()
+    found = sorted(np.frombuffer(pa.decompress(bytes(r.ids), 4 * r.n, "zstd"), np.uint32).tolist() for r in numbered)
+    line = [0, *(i % 7 + 1 for i in range(95))]
+    assert found == sorted(line[at:at + 13] for at in range(0, 96, 10))
+
+
 def test_quotient_filters_lose_nothing_and_merge():
     rng = np.random.default_rng(4)
     for length in (2, 3, 4):
